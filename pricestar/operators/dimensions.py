@@ -124,8 +124,8 @@ def status_labels(spark: SparkSession) -> DataFrame:
                                  "status_id INT, status STRING")
 
 
-def dim_status_frame(spark: SparkSession, raw_docs: DataFrame) -> DataFrame:
-    legends = legend_rows(retail_documents(raw_docs), extra=("fetched_at",))
+def status_from_legends(spark: SparkSession, legends: DataFrame) -> DataFrame:
+    """Three label rows, each with the newest non-null legend of its key."""
     latest = (legends.where(F.col("legend").isNotNull()).groupBy("status_id")
               .agg(F.max_by("legend", F.struct("fetched_at", "doc_id"))
                    .alias("status_description")))
@@ -133,6 +133,11 @@ def dim_status_frame(spark: SparkSession, raw_docs: DataFrame) -> DataFrame:
             .select("status_id", "status", "status_description"))
 
 
+def dim_status_frame(spark: SparkSession, raw_docs: DataFrame) -> DataFrame:
+    legends = legend_rows(retail_documents(raw_docs), extra=("fetched_at",))
+    return status_from_legends(spark, legends)
+
+
 def dim_status(spark: SparkSession, input_dir: str) -> DataFrame:
     """Status dimension: key 1 Aman, 2 Waspada, 3 Intervensi with their legends."""
     return dim_status_frame(spark, read_table(spark, input_dir, "price_documents"))

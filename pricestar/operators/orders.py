@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestar.functions.json_values import json_int
+from pricestar.functions.timeparts import utc_day, utc_hour
 from pricestar.sources.tables import read_table
 
 MESSAGE_SCHEMA = ("order_id VARIANT, customer_id VARIANT, furniture VARIANT, color VARIANT, "
@@ -179,7 +180,7 @@ def sessions(on_time: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
     """
     rows = on_time.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "event_time", "kafka_partition", "kafka_offset",
-        F.col("price").cast("bigint").alias("price"), F.to_date("event_time").alias("_day"))
+        F.col("price").cast("bigint").alias("price"), utc_day(F.col("event_time")).alias("_day"))
     by_day = Window.partitionBy("customer_id", "_day").orderBy(
         "event_time", "kafka_partition", "kafka_offset")
     gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(by_day))
@@ -238,7 +239,7 @@ def top_by_revenue(summary: DataFrame, k: int = 10) -> DataFrame:
 def lag_by_broker_hour(events: DataFrame) -> DataFrame:
     """How late events reach the topic, per hour of broker time."""
     rows = events.where(F.col("event_time").isNotNull()).withColumn("lag", lateness_seconds())
-    return rows.groupBy(F.date_trunc("hour", "kafka_ts").alias("broker_hour")).agg(
+    return rows.groupBy(utc_hour(F.col("kafka_ts")).alias("broker_hour")).agg(
         F.count(F.lit(1)).alias("messages"), F.avg("lag").alias("mean_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"),
         F.count_if(F.col("lag") > LATE_AFTER_SECONDS).alias("late_messages"),

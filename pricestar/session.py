@@ -36,15 +36,20 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; registers one under the warehouse if unset."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the warehouse is used.  The
+    folder is also registered for ``DataFrame.checkpoint`` (Spark adds a
+    per-application subfolder for those files); streaming checkpoints live
+    directly under the named folder so that a restarted application finds them.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or _get(spark, "spark.checkpoint.dir")
+    root = _get(spark, "spark.checkpoint.dir")
     if root is None:
         root = posixpath.join(warehouse_root(spark), "_checkpoints")
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    elif sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return sc.getCheckpointDir() or root
+    return root.rstrip("/")
 
 
 def table_path(spark: SparkSession, namespace: str, table: str) -> str:

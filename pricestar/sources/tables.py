@@ -17,4 +17,26 @@ RAW_TABLES = (
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Read raw table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``)."""
-    return spark.read.parquet(posixpath.join(input_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_location(input_dir, name))
+
+
+def table_location(input_dir: str, name: str) -> str:
+    return posixpath.join(input_dir, f"{name}.parquet")
+
+
+def stream_table(spark: SparkSession, input_dir: str, name: str, schema: str,
+                 files_per_trigger: int | None = None) -> DataFrame:
+    """Raw table ``name`` as a file stream with a fixed schema.
+
+    A stream source must name a folder or a pattern, so a single-file table is
+    addressed through a one-character class that matches only its own name.
+    """
+    from pricestar.sources.storage import is_dir
+
+    path = table_location(input_dir, name)
+    if not is_dir(spark, path):
+        path = path[:-1] + "[" + path[-1] + "]"
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
