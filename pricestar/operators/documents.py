@@ -13,7 +13,7 @@ parse result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestar.functions.json_values import is_json_integer_or_null, json_int, request_day
@@ -197,14 +197,23 @@ def latest_from_judged(judged: DataFrame) -> DataFrame:
 def current_documents(raw: DataFrame, level_id: int | None = None) -> DataFrame:
     """Accepted documents that are the latest fetch of their request.
 
-    With ``level_id`` only that level is parsed and kept (the filter reaches the
+    One parse, then one shuffle by request key: a window keeps, per key, the
+    accepted fetch with the greatest ``(fetched_at, doc_id)``.  A request key
+    holds only the fetches of one level, commodity and day, so window partitions
+    stay small even when one commodity is hot.  Plans that need the current
+    documents several times (fact, date keys, roll-up areas, legends) share this
+    exchange.  With ``level_id`` only that level is read (the filter reaches the
     Parquet scan).  Adds ``obs_day``, the request day.
     """
     if level_id is not None:
         raw = raw.where(F.col("level_id") == level_id)
-    latest = latest_from_judged(judge_documents(raw)).select("doc_id", "obs_day")
-    docs = accepted_documents(raw)
-    return docs.join(latest, "doc_id", "inner")
+    parsed = parse_documents(raw)
+    winner = F.max(F.when(F.col("accepted"), F.struct("fetched_at", "doc_id"))).over(
+        Window.partitionBy(*REQUEST_KEY))
+    ranked = parsed.withColumn("_win", winner)
+    current = ranked.where(F.col("accepted") & (F.col("_win.doc_id") == F.col("doc_id")))
+    return current.select(*_META, "doc",
+                          request_day(F.col("period_date")).alias("obs_day"))
 
 
 def retail_documents(raw: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ inside the warehouse folder, which the session already treats as shared.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -57,9 +58,14 @@ def table_path(spark: SparkSession, namespace: str, table: str) -> str:
     return posixpath.join(warehouse_root(spark), f"{namespace}.db", table)
 
 
-def stream_checkpoint(spark: SparkSession, name: str) -> str:
-    """Stable streaming checkpoint location for the named streaming query."""
-    return posixpath.join(checkpoint_root(spark), "streams", name)
+def stream_checkpoint(spark: SparkSession, name: str, sink: str) -> str:
+    """Stable checkpoint of the named streaming query writing to ``sink``.
+
+    Progress belongs to one sink: the location carries a digest of the sink path,
+    so a query writing somewhere new starts from the beginning of its source.
+    """
+    digest = hashlib.sha1(sink.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return posixpath.join(checkpoint_root(spark), "streams", f"{name}-{digest}")
 
 
 def run_scratch(spark: SparkSession, name: str) -> str:

@@ -81,9 +81,8 @@ def event_consume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Consume the order topic restartably; return the stored decoded events."""
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
     topic = read_topic_table(spark, input_dir)
-    name = input_namespace("event_consume", input_dir)
-    for q in consume(spark, topic, wh.path("order_events"), wh.path("quarantine"),
-                     stream_checkpoint(spark, name)):
+    checkpoint = stream_checkpoint(spark, "event_consume", wh.path("order_events"))
+    for q in consume(spark, topic, wh.path("order_events"), wh.path("quarantine"), checkpoint):
         _run(q)
     return wh.read("order_events").select(*EVENT_COLUMNS)
 
@@ -106,8 +105,8 @@ def event_publish(spark: SparkSession, input_dir: str) -> DataFrame:
     stored = event_consume(spark, input_dir)
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
     events = spark.readStream.schema(stored.schema).parquet(wh.path("order_events"))
-    name = input_namespace("event_publish", input_dir)
-    _run(publish(spark, events, stream_checkpoint(spark, name), path=wh.path("published")))
+    checkpoint = stream_checkpoint(spark, "event_publish", wh.path("published"))
+    _run(publish(spark, events, checkpoint, path=wh.path("published")))
     return wh.read("published").select("kafka_partition", "kafka_offset", "value")
 
 
@@ -153,9 +152,9 @@ def late_order_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
     topic = read_topic_table(spark, input_dir)
     orders = dedup_stream(decode_messages(topic))
-    name = input_namespace("late_orders", input_dir)
+    checkpoint = stream_checkpoint(spark, "late_orders", wh.path("late_orders"))
     q = (late_stream(orders).writeStream.format("parquet")
-         .option("checkpointLocation", stream_checkpoint(spark, name))
+         .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start(wh.path("late_orders")))
     _run(q)
     return wh.read("late_orders")
