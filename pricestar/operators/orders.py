@@ -122,23 +122,17 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 def dedup_orders(events: DataFrame) -> DataFrame:
     """One message per non-null order id (earliest kafka_ts, partition, offset).
 
-    A hash aggregate per order id keeps the minimum of a struct that leads with
-    the ordering fields; messages without an order id pass through untouched.
+    A single window over the order id keeps the first message of each order.
+    Messages without an order id are keyed by their own partition and offset, so
+    each is kept and they never gather in one window partition.
     """
-    keyed = events.where(F.col("order_id").isNotNull())
-    order = [F.col(c) for c in SOURCE[2:] + SOURCE[:2]]  # kafka_ts, partition, offset
-    rest = [c for c in EVENT_COLUMNS if c not in SOURCE]
-    kept = keyed.groupBy("order_id").agg(
-        F.min(F.struct(*order, *[F.col(c).alias(f"_{c}") for c in rest if c != "order_id"]))
-        .alias("_k"))
-    kept = kept.select(
-        F.col("_k.kafka_partition").alias("kafka_partition"),
-        F.col("_k.kafka_offset").alias("kafka_offset"),
-        F.col("_k.kafka_ts").alias("kafka_ts"),
-        "order_id",
-        *[F.col(f"_k._{c}").alias(c) for c in rest if c != "order_id"])
-    unkeyed = events.where(F.col("order_id").isNull())
-    return kept.select(*EVENT_COLUMNS).unionByName(unkeyed.select(*EVENT_COLUMNS))
+    key = F.coalesce(
+        F.concat(F.lit("o:"), F.col("order_id")),
+        F.concat(F.lit("m:"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                 F.col("kafka_offset").cast("string")))
+    first = Window.partitionBy(key).orderBy("kafka_ts", "kafka_partition", "kafka_offset")
+    ranked = events.withColumn("_rn", F.row_number().over(first))
+    return ranked.where(F.col("_rn") == 1).select(*EVENT_COLUMNS)
 
 
 def lateness_seconds() -> Column:

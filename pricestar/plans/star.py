@@ -26,7 +26,7 @@ from pricestar.operators.quality import (Star, column_bounds_report, foreign_key
 from pricestar.session import JDBC_URL_CONF
 from pricestar.sources.extracts import scan_lines
 from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, input_namespace,
-                                      materialize, write_in_order)
+                                      materialize, partitioned_for_write, write_in_order)
 from pricestar.sources.tables import read_table
 
 STAR_NAMESPACE = "price_dw"
@@ -80,12 +80,26 @@ def write_checks(spark: SparkSession, star: Star, wh: ParquetWarehouse) -> None:
 
 
 def load_star(star: Star, wh, mode: str = "overwrite") -> None:
-    """Dimensions first, the fact last, partitioned by date key."""
-    tables = star.tables()
+    """Dimensions first, the fact last, partitioned by date key.
+
+    Each date folder is written by tasks sized by that date's row count (see
+    :func:`partitioned_for_write`), so small dates give one file and a date
+    holding a large share of the rows is spread over many tasks.
+    """
+    tables = dict(star.tables())
+    tables["fact_daily_price"] = partitioned_for_write(
+        tables["fact_daily_price"], "date_id", ("area_id", "commodity_id", "area_level"))
     write_in_order(wh, [(name, tables[name]) for name in STAR_ORDER], mode,
                    partition_by={"fact_daily_price": ("date_id",)})
 
 
+def materialize_star(star: Star) -> Star:
+    """Checkpoint the five tables once; the checks and the load then read them."""
+    t = {name: materialize(df) for name, df in star.tables().items()}
+    return Star(t["dim_date"], t["dim_commodity"], t["dim_area"], t["dim_status"],
+                t["fact_daily_price"])
+
+
 def _read_stored_fact(wh: ParquetWarehouse) -> DataFrame:
     return wh.read("fact_daily_price").select(*FACT_COLUMNS)
 
@@ -95,7 +109,7 @@ def run_document_star_load(spark: SparkSession, raw: DataFrame, catalogs: DataFr
     wh.create_namespace()
     staged = stage_documents(spark, raw, wh)
     write_rejects(staged, wh)
-    star = star_from_staged(spark, staged, catalogs)
+    star = materialize_star(star_from_staged(spark, staged, catalogs))
     write_checks(spark, star, wh)
     load_star(star, wh)
     return star

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricestar.session import checkpoint_root, table_path
 
@@ -51,9 +53,38 @@ def input_namespace(namespace: str, input_dir: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Reliable, eager checkpoint: cuts lineage before a table it reads is replaced."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it.
+
+    This cuts lineage (before a table that was read is replaced, or before a
+    result is used several times) and computes the input only once, where
+    ``DataFrame.checkpoint`` would compute it twice.  The folder is new for
+    every call, under ``<spark.checkpoint.dir>/tables``.
+    """
+    spark = df.sparkSession
+    path = posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+# Target rows per file when a table is written partitioned by a key.
+ROWS_PER_FILE = 1_000_000
+
+
+def partitioned_for_write(df: DataFrame, key: str, spread_by: tuple[str, ...]) -> DataFrame:
+    """Arrange rows so each key folder is written by tasks sized by its row count.
+
+    A key with ``n`` rows is spread over ``ceil(n / ROWS_PER_FILE)`` tasks by a
+    hash of ``spread_by``; a key holding a large share of the rows therefore
+    gets many tasks and small keys one file each.  The count table has one row
+    per key (days of a calendar), so it is broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(
+        key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_FILE))).alias("_b"))
+    salted = df.join(F.broadcast(counts), df[key].eqNullSafe(counts[key]), "left") \
+        .drop(counts[key])
+    salt = F.pmod(F.xxhash64(*spread_by), F.coalesce(F.col("_b"), F.lit(1)))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted.repartition(parts, key, salt).drop("_b")
 
 
 @dataclass

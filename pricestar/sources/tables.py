@@ -16,8 +16,19 @@ RAW_TABLES = (
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``)."""
-    return spark.read.parquet(table_location(input_dir, name))
+    """Read raw table ``name`` from ``input_dir`` (``<input_dir>/<name>.parquet``).
+
+    Raw rows carry JSON bodies whose parsing dominates the work.  A small table
+    stored as one file with one row group gives a single scan split, which would
+    parse everything in one task; such a scan is spread over the cluster's cores
+    first.  Large inputs already have at least that many splits and are read as
+    they are.
+    """
+    df = spark.read.parquet(table_location(input_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def table_location(input_dir: str, name: str) -> str:
