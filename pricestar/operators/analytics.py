@@ -224,32 +224,60 @@ def threshold_fit(training: DataFrame) -> DataFrame:
     """Cut points t1 <= t2 on the percent gap that best reproduce the colours.
 
     With A_k(t) the number of label-k rows at or below t, the errors of (t1, t2)
-    are N1 + N2 + (A2(t1) - A1(t1)) + (A3(t2) - A2(t2)).  Rows are first counted
-    per distinct gap value (partial aggregation), then one ordered pass over the
-    distinct values computes the prefix counts and the running best t1, so every
-    pair is scored without enumerating pairs.  The distinct values of a percent
-    gap stated to two decimals are bounded by its range, not by the row count.
+    are N1 + N2 + (A2(t1) - A1(t1)) + (A3(t2) - A2(t2)).  For each candidate t2
+    the best t1 is the running minimum of f(t) = A2(t) - A1(t) over t <= t2, so
+    every pair is scored without enumerating pairs.
+
+    Rows are first counted per distinct gap value (partial aggregation).  The
+    prefix counts and the running minimum are then computed distributed: the
+    values are range-partitioned, each partition runs its own ordered window,
+    and per-partition totals (one row per partition) carry the offsets from the
+    partitions before it.  No task ever holds all distinct values.
     """
     counts = training.groupBy(F.col("disparity_pct").alias("v")).agg(
         F.count_if(F.col("label") == 1).alias("n1"),
         F.count_if(F.col("label") == 2).alias("n2"),
         F.count_if(F.col("label") == 3).alias("n3"))
-    upto = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    everything = Window.partitionBy(F.lit(1))
-    scored = counts.select(
-        "v",
-        (F.sum("n2").over(upto) - F.sum("n1").over(upto)).alias("f"),
-        (F.sum("n3").over(upto) - F.sum("n2").over(upto)).alias("g"),
-        (F.sum("n1").over(everything) + F.sum("n2").over(everything)).alias("base"),
-        F.sum(F.col("n1") + F.col("n2") + F.col("n3")).over(everything).alias("rows"))
-    scored = scored.withColumn("best_t1", F.min(F.struct("f", "v")).over(upto))
+    parts = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = counts.repartitionByRange(parts, "v").withColumn("pid", F.spark_partition_id())
+    inside = Window.partitionBy("pid").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select(
+        "pid", "v",
+        F.sum("n1").over(inside).alias("a1"), F.sum("n2").over(inside).alias("a2"),
+        F.sum("n3").over(inside).alias("a3"))
+    local = local.withColumn("f", F.col("a2") - F.col("a1")).withColumn(
+        "best_local", F.min(F.struct("f", "v")).over(inside))
+    # One row per partition: its totals and its best (f, v); the prefix over
+    # earlier partitions gives each partition its offsets.
+    per_part = local.groupBy("pid").agg(
+        F.max("a1").alias("t1"), F.max("a2").alias("t2"), F.max("a3").alias("t3"),
+        F.min(F.struct("f", "v")).alias("pbest"))
+    before = Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "pid",
+        F.coalesce(F.sum("t1").over(before), F.lit(0)).alias("o1"),
+        F.coalesce(F.sum("t2").over(before), F.lit(0)).alias("o2"),
+        F.coalesce(F.sum("t3").over(before), F.lit(0)).alias("o3"),
+        F.min(F.struct((F.col("pbest.f") + F.coalesce(F.sum("t2").over(before), F.lit(0))
+                        - F.coalesce(F.sum("t1").over(before), F.lit(0))).alias("f"),
+                       F.col("pbest.v").alias("v"))).over(before).alias("carry"))
+    totals = per_part.agg(F.sum("t1").alias("N1"), F.sum("t2").alias("N2"),
+                          F.sum("t3").alias("N3"))
+    scored = local.join(F.broadcast(offsets), "pid")
+    own_best = F.struct((F.col("best_local.f") + F.col("o2") - F.col("o1")).alias("f"),
+                        F.col("best_local.v").alias("v"))
+    best_t1 = F.when(F.col("carry").isNull(), own_best).otherwise(
+        F.least(F.col("carry"), own_best))
+    n12 = totals.select(F.col("N1") + F.col("N2")).scalar()
+    n_all = totals.select(F.col("N1") + F.col("N2") + F.col("N3")).scalar()
+    g = (F.col("a3") + F.col("o3")) - (F.col("a2") + F.col("o2"))
     candidates = scored.select(
-        (F.col("base") + F.col("best_t1.f") + F.col("g")).alias("errors"),
-        F.col("best_t1.v").alias("t1"), F.col("v").alias("t2"), "rows")
-    best = candidates.agg(F.min(F.struct("errors", "t1", "t2", "rows")).alias("b"))
+        (n12 + best_t1["f"] + g).alias("errors"), best_t1["v"].alias("t1"),
+        F.col("v").alias("t2"))
+    best = candidates.agg(F.min(F.struct("errors", "t1", "t2")).alias("b"))
     return best.where(F.col("b").isNotNull()).select(
         F.col("b.t1").alias("green_max"), F.col("b.t2").alias("yellow_max"),
-        F.col("b.rows").cast("bigint").alias("training_rows"),
+        n_all.cast("bigint").alias("training_rows"),
         F.col("b.errors").cast("bigint").alias("errors"))
 
 

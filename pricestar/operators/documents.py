@@ -224,9 +224,21 @@ def retail_documents(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- query entry points
 
 def document_validation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Verdict for every fetched price document: ``doc_id, accepted, reason``."""
+    """Verdict for every fetched price document: ``doc_id, accepted, reason``.
+
+    Each body is parsed once; rejected documents are written with their reason
+    and body to the ``rejected_documents`` table of the input's validation
+    namespace, and the verdicts are read from the same materialized parse.
+    """
+    from pricestar.sources.storage import ParquetWarehouse, input_namespace, materialize
+
     raw = read_table(spark, input_dir, "price_documents")
-    return judge_documents(raw).select("doc_id", "accepted", "reason")
+    judged = materialize(parse_documents(raw, keep_body=True).select(
+        "doc_id", "accepted", "reason", F.when(~F.col("accepted"), F.col("body")).alias("body")))
+    wh = ParquetWarehouse(spark, input_namespace("validation", input_dir))
+    wh.write(judged.where(~F.col("accepted")).select("doc_id", "reason", "body"),
+             "rejected_documents")
+    return judged.select("doc_id", "accepted", "reason")
 
 
 def latest_documents(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -133,13 +133,13 @@ def late_stream(orders: DataFrame) -> DataFrame:
 def window_totals_stream(orders: DataFrame) -> DataFrame:
     """Hourly totals of on-time orders, each window emitted once when final.
 
-    The watermark bounds the state and append mode emits a window only after
-    the watermark passes its end.
+    ``orders`` comes from :func:`dedup_stream`, which defines the event-time
+    watermark of ``EVENT_WATERMARK``.  The watermark bounds the window state and
+    append mode emits a window only after the watermark passes its end.
     """
     on_time = orders.where(F.col("event_time").isNotNull()
                            & (lateness_seconds() <= LATE_AFTER_SECONDS))
-    agg = (on_time.withWatermark("event_time", EVENT_WATERMARK)
-           .groupBy(F.window("event_time", "1 hour"))
+    agg = (on_time.groupBy(F.window("event_time", "1 hour"))
            .agg(F.count(F.lit(1)).alias("orders"),
                 F.sum(F.col("price").cast("bigint")).alias("revenue"),
                 F.avg("price").alias("mean_price")))
