@@ -644,3 +644,148 @@ SELECT date_trunc('hour', kafka_ts) AS broker_hour, count(*) AS messages,
        count(*) FILTER (WHERE lag > 7200) AS late_messages,
        count(*) FILTER (WHERE lag < 0) AS ahead_messages
 FROM l GROUP BY 1"""
+
+# ---------------------------------------------------------------- more analytics
+
+CEILING_PERIODS_SQL = f"""WITH {STAR_CTE},
+obs AS (
+  SELECT commodity_id, coalesce(zone, 0) AS zone, obs_day AS day, doc_id,
+         {lenient_sql('ceiling_text')} AS ceiling_price
+  FROM r_rows WHERE area_level IN ('zone', 'country')
+),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY commodity_id, zone ORDER BY day, doc_id)
+          - row_number() OVER (PARTITION BY commodity_id, zone, ceiling_price
+                               ORDER BY day, doc_id) AS grp
+  FROM obs WHERE ceiling_price IS NOT NULL
+)
+SELECT commodity_id, zone::INT AS zone, ceiling_price, min(day) AS valid_from,
+       max(day) AS valid_to, count(*) AS observations
+FROM o GROUP BY commodity_id, zone, ceiling_price, grp"""
+
+LEVEL_MARGINS_SQL = f"""WITH {JUDGED_DOCUMENTS_CTE},
+nat AS (
+  SELECT level_id, commodity_id, obs_day, fetched_at, doc_id,
+         TRY_CAST(json_extract_string(j, '$.detail.hargaratarata') AS INTEGER) AS price
+  FROM cur
+),
+g AS (
+  SELECT commodity_id, obs_day,
+         count(*) FILTER (WHERE level_id = 1) AS l1, count(*) FILTER (WHERE level_id = 3) AS l3,
+         arg_max(price, (fetched_at, doc_id)) FILTER (WHERE level_id = 1) AS producer_price,
+         arg_max(price, (fetched_at, doc_id)) FILTER (WHERE level_id = 2) AS wholesale_price,
+         arg_max(price, (fetched_at, doc_id)) FILTER (WHERE level_id = 3) AS retail_price
+  FROM nat GROUP BY commodity_id, obs_day
+)
+SELECT commodity_id, obs_day, producer_price, wholesale_price, retail_price,
+       100.0 * (retail_price - producer_price) / producer_price AS margin_pct
+FROM g WHERE l1 > 0 AND l3 > 0"""
+
+COVERAGE_SQL = f"""WITH {STAR_CTE}, {_CAT.lstrip()},
+ids AS (SELECT DISTINCT area_id FROM area_cat WHERE area_id IS NOT NULL),
+rep AS (
+  SELECT DISTINCT doc_id, area_id FROM r_prov
+  WHERE area_id IS NOT NULL AND avg_price IS NOT NULL
+),
+per AS (
+  SELECT n.doc_id, n.request_commodity_id AS commodity_id, n.obs_day,
+         (SELECT count(*) FROM rep WHERE rep.doc_id = n.doc_id) AS reported,
+         (SELECT count(*) FROM ids) AS catalog_areas,
+         (SELECT count(*) FROM ids WHERE area_id NOT IN
+            (SELECT area_id FROM rep WHERE rep.doc_id = n.doc_id)) AS missing
+  FROM r_nat n
+)
+SELECT * FROM per"""
+
+REFETCH_SQL = f"""WITH {JUDGED_DOCUMENTS_CTE}
+SELECT level_id, commodity_id, period_date, count(*) AS accepted_fetches,
+       count(DISTINCT body) AS distinct_bodies, min(fetched_at)::TIMESTAMP AS first_fetched_at,
+       max(fetched_at)::TIMESTAMP AS last_fetched_at, count(DISTINCT body) > 1 AS changed
+FROM accepted GROUP BY level_id, commodity_id, period_date HAVING count(*) >= 2"""
+
+FOREIGN_KEY_ORPHANS_SQL = f"""WITH {STAR_CTE}, {_CAT.lstrip()},
+area_all AS (
+  SELECT area_id FROM area_cat
+  UNION ALL
+  SELECT (1006 + n)::INT FROM range(0, (SELECT greatest(3, coalesce(max(json_array_length(j, '$.detail.zona')), 3))::BIGINT FROM retail) + 1) t(n)
+),
+k AS (
+  SELECT 'date_id' AS column_name, date_id AS key_value FROM fact
+  WHERE date_id IS NOT NULL AND date_id NOT IN (SELECT date_id FROM dim_date)
+  UNION ALL SELECT 'commodity_id', commodity_id FROM fact
+  WHERE commodity_id IS NOT NULL
+    AND commodity_id NOT IN (SELECT commodity_id FROM dim_commodity WHERE commodity_id IS NOT NULL)
+  UNION ALL SELECT 'area_id', area_id FROM fact
+  WHERE area_id IS NOT NULL
+    AND area_id NOT IN (SELECT area_id FROM area_all WHERE area_id IS NOT NULL)
+  UNION ALL SELECT 'status_id', status_id FROM fact
+  WHERE status_id IS NOT NULL AND status_id NOT IN (1, 2, 3)
+)
+SELECT column_name, key_value::INT AS key_value, count(*) AS fact_rows
+FROM k GROUP BY ALL"""
+
+COLUMN_WIDTH_REPORT_SQL = f"""WITH {JUDGED_DOCUMENTS_CTE}, {_CAT.lstrip()},
+status_dim AS (
+  SELECT l.status, b.legend AS status_description
+  FROM (VALUES (1, 'Aman'), (2, 'Waspada'), (3, 'Intervensi')) l(status_id, status)
+  LEFT JOIN (
+    SELECT status_id, arg_max(legend, (fetched_at, doc_id)) AS legend FROM (
+      SELECT doc_id, fetched_at, 1 AS status_id,
+             json_extract_string(j, '$.detail.status.status_aman') AS legend FROM retail
+      UNION ALL SELECT doc_id, fetched_at, 2,
+             json_extract_string(j, '$.detail.status.status_waspada') FROM retail
+      UNION ALL SELECT doc_id, fetched_at, 3,
+             json_extract_string(j, '$.detail.status.status_intervensi') FROM retail)
+    WHERE legend IS NOT NULL GROUP BY status_id) b USING (status_id)
+),
+area_dim AS (
+  SELECT area_name, is_province, is_producer FROM area_cat
+  UNION ALL
+  SELECT CASE WHEN n = 0 THEN 'Nasional' ELSE 'Zona ' || n END, 'n', NULL
+  FROM range(0, (SELECT greatest(3, coalesce(max(json_array_length(j, '$.detail.zona')), 3))::BIGINT FROM retail) + 1) t(n)
+),
+v AS (
+  SELECT 'dim_status' AS table_name, 'status' AS column_name, 50 AS max_length, status AS t FROM status_dim
+  UNION ALL SELECT 'dim_status', 'status_description', 255, status_description FROM status_dim
+  UNION ALL SELECT 'dim_area', 'area_name', 255, area_name FROM area_dim
+  UNION ALL SELECT 'dim_area', 'is_province', 10, is_province FROM area_dim
+  UNION ALL SELECT 'dim_area', 'is_producer', 10, is_producer FROM area_dim
+  UNION ALL SELECT 'dim_commodity', 'commodity_name', 255, commodity_name FROM dim_commodity
+  UNION ALL SELECT 'dim_commodity', 'sector_name', 255, sector_name FROM dim_commodity
+)
+SELECT table_name, column_name, max_length::INT AS max_length,
+       count(*) FILTER (WHERE length(t) > max_length) AS violations,
+       coalesce(max(length(t)), 0)::INT AS longest
+FROM v GROUP BY ALL"""
+
+STORED_FACT_SQL = FACT_SQL
+
+TABLE_ROW_COUNTS_SQL = f"""WITH {STAR_CTE}, {_CAT.lstrip()}
+SELECT 'dim_date' AS table_name, (SELECT count(*) FROM dim_date) AS row_count
+UNION ALL SELECT 'dim_commodity', (SELECT count(*) FROM dim_commodity)
+UNION ALL SELECT 'dim_area', (SELECT count(*) FROM area_cat)
+  + (SELECT greatest(3, coalesce(max(json_array_length(j, '$.detail.zona')), 3)) + 1 FROM retail)
+UNION ALL SELECT 'dim_status', 3
+UNION ALL SELECT 'fact_daily_price', (SELECT count(*) FROM fact)"""
+
+STREAMED_FACT_SQL = f"""WITH {STAR_CTE}
+SELECT doc_id, obs_date, area_level, area_id, commodity_id, avg_price, ceiling_price,
+       disparity_pct, status_id FROM fact"""
+
+LANDED_PRICES_SQL = f"""WITH {STAR_CTE}
+SELECT obs_date, area_id, commodity_id, avg_price, ceiling_text, disparity_pct, color
+FROM r_rows"""
+
+AREA_MERGE_SQL = f"""WITH {_CAT},
+newest AS (SELECT max({{'f': fetched_at, 'd': doc_id}}) AS w FROM prov_cat),
+per_id AS (
+  SELECT id AS area_id,
+         arg_max(nama, (fetched_at, doc_id, position)) AS area_name,
+         arg_max(is_produsen, (fetched_at, doc_id, position)) AS is_producer,
+         min(fetched_at)::TIMESTAMP AS first_seen, max(fetched_at)::TIMESTAMP AS last_seen,
+         max({{'f': fetched_at, 'd': doc_id}}) AS last_fetch
+  FROM prov_cat WHERE id IS NOT NULL GROUP BY id
+)
+SELECT area_id, area_name, is_producer, first_seen, last_seen,
+       last_fetch = (SELECT w FROM newest) AS in_latest
+FROM per_id"""

@@ -6,7 +6,9 @@ these results with the Spark queries.
 
 from __future__ import annotations
 
-from pricestar.operators.reference_sql import JUDGED_DOCUMENTS_CTE
+from pricestar.operators.reference_sql import (ACCEPTED_PRICE_ROWS_CTE,
+                                               JUDGED_DOCUMENTS_CTE, STAR_CTE,
+                                               lenient_sql, strict_sql)
 
 # Header line of a landed extract, as in :mod:`pricestar.sources.extracts`.
 _HEADER = "date,id_provinsi,id_komoditas,harga_rata_rata,het,disparitas_het,status"
@@ -104,3 +106,42 @@ SELECT w.level_id, w.commodity_id, w.period_date, w.obs_day,
        coalesce(t.attempts, 0) AS attempts, w.first_requested_at
 FROM wanted w LEFT JOIN tries t USING (level_id, commodity_id, period_date)
 WHERE coalesce(t.ok, 0) = 0"""
+
+CEILING_TEXTS_SQL = f"""WITH {ACCEPTED_PRICE_ROWS_CTE}, {EXTRACT_CELLS_CTE.lstrip()},
+texts AS (
+  SELECT ceiling_text FROM a_rows UNION ALL SELECT ceiling_text FROM csv
+)
+SELECT ceiling_text, count(*) AS occurrences, {lenient_sql('ceiling_text')} AS lenient_price,
+       {strict_sql('ceiling_text')} AS strict_price
+FROM texts WHERE ceiling_text IS NOT NULL GROUP BY ceiling_text"""
+
+EXTRACT_DOCUMENT_DIFF_SQL = f"""WITH {STAR_CTE}, {EXTRACT_CELLS_CTE.lstrip()},
+e AS (
+  SELECT obs_date, area_id, commodity_id, min(avg_price) AS extract_price FROM csv
+  WHERE obs_date IS NOT NULL AND area_id IS NOT NULL AND commodity_id IS NOT NULL
+    AND avg_price IS NOT NULL GROUP BY ALL
+),
+d AS (
+  SELECT obs_date, area_id, commodity_id, min(avg_price) AS document_price FROM r_prov
+  WHERE obs_date IS NOT NULL AND area_id IS NOT NULL AND commodity_id IS NOT NULL
+    AND avg_price IS NOT NULL GROUP BY ALL
+)
+SELECT obs_date, area_id, commodity_id, extract_price, document_price,
+       extract_price = document_price AS equal
+FROM e JOIN d USING (obs_date, area_id, commodity_id)"""
+
+EXTRACT_FACT_SQL = f"""WITH {EXTRACT_CELLS_CTE},
+c AS (
+  SELECT *, {lenient_sql('ceiling_text')} AS ceiling_price,
+         CASE color WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'red' THEN 3 END AS status_id,
+         CASE WHEN area_id = 1006 THEN 'country' WHEN area_id > 1006 THEN 'zone'
+              ELSE 'province' END AS area_level
+  FROM csv
+),
+d AS (
+  SELECT obs_date, dense_rank() OVER (ORDER BY obs_date)::INT AS date_id
+  FROM (SELECT DISTINCT obs_date FROM c WHERE obs_date IS NOT NULL)
+)
+SELECT extract_id, line_no, area_level, area_id, commodity_id, avg_price, ceiling_price,
+       disparity_pct, date_id, status_id::INT AS status_id
+FROM c LEFT JOIN d USING (obs_date)"""
