@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT_TEXT = r"^[+-]?[0-9]+$"
-STRICT_TEXT = r"^([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)$"
+INT_TEXT = r"^[+-]?[0-9]+\z"
+STRICT_TEXT = r"^([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)\z"
 
 
 

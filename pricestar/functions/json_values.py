@@ -25,11 +25,11 @@ def is_json_integer_or_null(v: Column) -> Column:
 
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text to DATE; null when null or not a valid day."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
                   F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def request_day(text: Column) -> Column:
     """The API's ``dd/MM/yyyy`` request day to DATE; null when not a valid day."""
-    return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+    return F.when(text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
                   F.try_to_date(text, "dd/MM/yyyy"))

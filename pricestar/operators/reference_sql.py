@@ -789,3 +789,68 @@ per_id AS (
 SELECT area_id, area_name, is_producer, first_seen, last_seen,
        last_fetch = (SELECT w FROM newest) AS in_latest
 FROM per_id"""
+
+THRESHOLD_FIT_SQL = f"""WITH {STAR_CTE},
+t AS (
+  SELECT disparity_pct AS v,
+         CASE color WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'red' THEN 3 END AS label
+  FROM clean
+  WHERE area_level = 'province' AND disparity_pct IS NOT NULL
+    AND color IN ('green', 'yellow', 'red')
+),
+c AS (
+  SELECT v, count(*) FILTER (WHERE label = 1) AS n1, count(*) FILTER (WHERE label = 2) AS n2,
+         count(*) FILTER (WHERE label = 3) AS n3
+  FROM t GROUP BY v
+),
+p AS (
+  SELECT v, sum(n2) OVER w - sum(n1) OVER w AS f, sum(n3) OVER w - sum(n2) OVER w AS g
+  FROM c WINDOW w AS (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+b AS (
+  SELECT v, g, min({{'f': f, 'v': v}}) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING
+                                            AND CURRENT ROW) AS best
+  FROM p
+),
+tot AS (SELECT sum(n1) + sum(n2) AS base, sum(n1 + n2 + n3) AS n FROM c)
+SELECT best.v AS green_max, b.v AS yellow_max, tot.n::BIGINT AS training_rows,
+       (tot.base + best.f + b.g)::BIGINT AS errors
+FROM b, tot
+ORDER BY errors, green_max, yellow_max
+LIMIT 1"""
+
+DECODED_EVENTS_SQL = f"""WITH {ORDER_EVENTS_CTE}
+SELECT kafka_partition, kafka_offset, kafka_ts, order_id, customer_id, furniture, color,
+       price, ts, event_time FROM decoded"""
+
+REPLAYED_FACT_SQL = "WITH " + JUDGED_DOCUMENTS_CTE + """,
+ret AS (
+  SELECT a.*, CASE WHEN regexp_full_match(period_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
+                   THEN try_strptime(period_date, '%d/%m/%Y')::DATE END AS obs_day,
+         dense_rank() OVER (ORDER BY fetched_at::DATE) AS batch
+  FROM accepted a WHERE level_id = 3
+),
+counted AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch, level_id, commodity_id, period_date
+                                 ORDER BY fetched_at DESC, doc_id DESC) AS rn FROM ret)
+  WHERE rn = 1
+),""" + price_rows_cte("counted", "k").lstrip() + f""",
+rows AS (
+  SELECT k.*, c.batch, {lenient_sql('k.ceiling_text')} AS ceiling_price,
+         CASE k.color WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'red' THEN 3 END AS status_id
+  FROM k_rows k JOIN counted c USING (doc_id)
+),
+first_seen AS (
+  SELECT obs_date, min(batch) AS b FROM rows WHERE obs_date IS NOT NULL GROUP BY obs_date
+),
+keys AS (
+  SELECT obs_date, dense_rank() OVER (ORDER BY b, obs_date)::INT AS date_id FROM first_seen
+),
+last_doc AS (
+  SELECT request_commodity_id, obs_day, max({{'b': batch, 'f': fetched_at, 'd': doc_id}}).d AS doc_id
+  FROM rows GROUP BY request_commodity_id, obs_day
+)
+SELECT r.doc_id, r.obs_date, r.area_level, r.area_id, r.commodity_id, r.avg_price,
+       r.ceiling_price, r.disparity_pct, k.date_id, r.status_id::INT AS status_id
+FROM rows r JOIN last_doc l USING (doc_id) LEFT JOIN keys k USING (obs_date)"""

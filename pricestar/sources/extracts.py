@@ -19,9 +19,9 @@ EXTRACT_HEADER = "date,id_provinsi,id_komoditas,harga_rata_rata,het,disparitas_h
 CELL_COUNT = 7
 # A comma outside double quotes: followed by an even number of quotes.
 _SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_INT = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INT = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 SCAN_COLUMNS = ("extract_id", "line_no", "obs_date", "area_id", "commodity_id", "avg_price",
                 "ceiling_text", "disparity_pct", "color", "malformed", "corrupt_line")

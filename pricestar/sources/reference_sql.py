@@ -145,3 +145,38 @@ d AS (
 SELECT extract_id, line_no, area_level, area_id, commodity_id, avg_price, ceiling_price,
        disparity_pct, date_id, status_id::INT AS status_id
 FROM c LEFT JOIN d USING (obs_date)"""
+
+INCREMENTAL_FACT_SQL = f"""WITH {EXTRACT_CELLS_CTE}, {STAR_CTE.lstrip()},
+ext AS (
+  SELECT *, {lenient_sql('ceiling_text')} AS ceiling_price,
+         CASE color WHEN 'green' THEN 1 WHEN 'yellow' THEN 2 WHEN 'red' THEN 3 END AS status_id,
+         CASE WHEN area_id = 1006 THEN 'country' WHEN area_id > 1006 THEN 'zone'
+              ELSE 'province' END AS area_level
+  FROM csv
+),
+ext_dates AS (
+  SELECT obs_date, dense_rank() OVER (ORDER BY obs_date)::INT AS date_id
+  FROM (SELECT DISTINCT obs_date FROM ext WHERE obs_date IS NOT NULL)
+),
+new_dates AS (
+  SELECT obs_date, ((SELECT coalesce(max(date_id), 0) FROM ext_dates)
+                    + dense_rank() OVER (ORDER BY obs_date))::INT AS date_id
+  FROM (SELECT DISTINCT obs_date FROM clean WHERE obs_date IS NOT NULL
+        EXCEPT SELECT obs_date FROM ext_dates)
+),
+all_dates AS (SELECT * FROM ext_dates UNION ALL SELECT * FROM new_dates),
+replaced AS (SELECT DISTINCT request_commodity_id AS commodity_id, obs_day AS obs_date FROM clean),
+kept AS (
+  SELECT e.* FROM ext e
+  WHERE NOT EXISTS (SELECT 1 FROM replaced r
+                    WHERE r.commodity_id = e.commodity_id AND r.obs_date = e.obs_date)
+)
+SELECT k.area_level, k.area_id, k.commodity_id, k.avg_price, k.ceiling_price, k.disparity_pct,
+       d.date_id, k.status_id::INT AS status_id, k.obs_date, 'extract' AS source
+FROM kept k LEFT JOIN ext_dates d USING (obs_date)
+UNION ALL
+SELECT c.area_level, c.area_id, c.commodity_id, c.avg_price, c.ceiling_price, c.disparity_pct,
+       d.date_id,
+       CASE c.status WHEN 'Aman' THEN 1 WHEN 'Waspada' THEN 2 WHEN 'Intervensi' THEN 3 END::INT,
+       c.obs_date, 'document'
+FROM clean c LEFT JOIN all_dates d USING (obs_date)"""

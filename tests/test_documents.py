@@ -106,7 +106,8 @@ def test_ceiling_text_rules(spark):
     cases = [("14.200", 14200, 14200), ("14200", 14200, 14200), ("  14.200  ", 14200, 14200),
              ("1.250.000", 1250000, 1250000), ("14200.0", 142000, None), ("14.2", 142, None),
              ("14.200,50", None, None), ("Rp 14.200", None, None), ("-", None, None),
-             ("", None, None), (None, None, None), ("9.999.999.999", None, None)]
+             ("", None, None), (None, None, None), ("9.999.999.999", None, None),
+             ("14200\n", None, None), ("+14200", 14200, None)]
     df = spark.createDataFrame([(c[0],) for c in cases], "t STRING")
     got = df.select("t", lenient_ceiling(F.col("t")).alias("l"),
                     strict_ceiling(F.col("t")).alias("s")).collect()
