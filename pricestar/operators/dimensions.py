@@ -65,7 +65,7 @@ def latest_catalog_rows(rows: DataFrame) -> DataFrame:
     """Rows of the latest fetch that gives rows (greatest fetched_at, then doc_id)."""
     latest = rows.agg(F.max(F.struct("fetched_at", "doc_id")).alias("_w")).select(
         F.col("_w.doc_id").alias("doc_id"))
-    return rows.join(F.broadcast(latest), "doc_id", "left_semi")
+    return rows.join(F.broadcast(latest), "doc_id", "left_semi")  # a single row
 
 
 def dim_commodity_frame(catalogs: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def dim_status_legacy_frame(spark: SparkSession, raw_docs: DataFrame) -> DataFra
     docs = retail_documents(raw_docs)
     newest = docs.agg(F.max(F.struct("fetched_at", "doc_id")).alias("_w")).select(
         F.col("_w.doc_id").alias("doc_id"))
-    legends = legend_rows(docs.join(F.broadcast(newest), "doc_id", "left_semi"))
+    legends = legend_rows(docs.join(F.broadcast(newest), "doc_id", "left_semi"))  # one row
     ranked = legends.select(
         F.row_number().over(Window.orderBy(F.col("legend").asc_nulls_first(),
                                            F.col("status_id"))).cast("int").alias("status_id"),

@@ -149,6 +149,7 @@ def extract_fact(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
              .when(F.col("area_id") > COUNTRY_AREA_ID, "zone").otherwise("province"))
     rows = rows.withColumn("area_level", level)
     dates = build_dim_date(rows)
+    # dim_date holds one row per observed day: bounded by the calendar.
     keyed = (rows.join(F.broadcast(dates.select("obs_date", "date_id")), "obs_date", "left")
              .withColumn("status_id", status_id(F.col("status"))))
     return keyed, dates
