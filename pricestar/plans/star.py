@@ -25,8 +25,9 @@ from pricestar.operators.quality import (Star, column_bounds_report, foreign_key
                                          primary_key_report)
 from pricestar.session import JDBC_URL_CONF
 from pricestar.sources.extracts import scan_lines
-from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, input_namespace,
-                                      materialize, partitioned_for_write, write_in_order)
+from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, Scratch,
+                                      input_namespace, materialize, partitioned_for_write,
+                                      write_in_order)
 from pricestar.sources.tables import read_table
 
 STAR_NAMESPACE = "price_dw"
@@ -93,9 +94,9 @@ def load_star(star: Star, wh, mode: str = "overwrite") -> None:
                    partition_by={"fact_daily_price": ("date_id",)})
 
 
-def materialize_star(star: Star) -> Star:
-    """Checkpoint the five tables once; the checks and the load then read them."""
-    t = {name: materialize(df) for name, df in star.tables().items()}
+def materialize_star(star: Star, scratch: Scratch) -> Star:
+    """Write the five tables once; the checks and the load then read them."""
+    t = {name: scratch.keep(df) for name, df in star.tables().items()}
     return Star(t["dim_date"], t["dim_commodity"], t["dim_area"], t["dim_status"],
                 t["fact_daily_price"])
 
@@ -109,10 +110,11 @@ def run_document_star_load(spark: SparkSession, raw: DataFrame, catalogs: DataFr
     wh.create_namespace()
     staged = stage_documents(spark, raw, wh)
     write_rejects(staged, wh)
-    star = materialize_star(star_from_staged(spark, staged, catalogs))
-    write_checks(spark, star, wh)
-    load_star(star, wh)
-    return star
+    with Scratch(spark) as scratch:
+        star = materialize_star(star_from_staged(spark, staged, catalogs), scratch)
+        write_checks(spark, star, wh)
+        load_star(star, wh)
+    return star_from_staged(spark, staged, catalogs)
 
 
 def document_star_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -183,7 +185,7 @@ def run_extract_star_load(spark: SparkSession, lines: DataFrame, raw_docs: DataF
     """Append dim_date, dim_commodity, dim_area, dim_status, then the fact."""
     keyed, dates = extract_fact(lines)
     fact = materialize(keyed.select(*EXTRACT_FACT_COLUMNS, "obs_date"))
-    dates = materialize(dates)
+    dates = build_dim_date(fact)
     parsed = parse_documents(raw_docs)
     latest = latest_from_judged(parsed.select("doc_id", "level_id", "commodity_id",
                                               "period_date", "fetched_at", "accepted"))
@@ -241,15 +243,17 @@ def run_document_landing(spark: SparkSession, raw: DataFrame, catalogs: DataFram
     latest = latest_from_judged(judged).where(F.col("level_id") == RETAIL_LEVEL)
     docs = parsed.select("doc_id", "level_id", "fetched_at", F.explode(F.when(
         F.col("accepted") & (F.col("level_id") == RETAIL_LEVEL), F.array("doc"))).alias("doc"))
-    docs = materialize(docs.join(latest.select("doc_id"), "doc_id", "inner"))
-    prices = materialize(price_rows(docs).select(*LANDING_COLUMNS))
-    areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
-    statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
-    write_csv(prices, wh.path("daily_prices"))
-    write_csv(areas.where(F.col("is_province") == "y").drop("is_province"), wh.path("provinces"))
-    write_csv(dim_commodity_frame(catalogs), wh.path("commodities"))
-    write_csv(statuses.orderBy("status_id").select("status_description").coalesce(1),
-              wh.path("status_legends"))
+    with Scratch(spark) as scratch:
+        docs = scratch.keep(docs.join(latest.select("doc_id"), "doc_id", "inner"))
+        prices = materialize(price_rows(docs).select(*LANDING_COLUMNS))
+        areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
+        statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
+        write_csv(prices, wh.path("daily_prices"))
+        write_csv(areas.where(F.col("is_province") == "y").drop("is_province"),
+                  wh.path("provinces"))
+        write_csv(dim_commodity_frame(catalogs), wh.path("commodities"))
+        write_csv(statuses.orderBy("status_id").select("status_description").coalesce(1),
+                  wh.path("status_legends"))
     return prices
 
 

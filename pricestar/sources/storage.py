@@ -52,16 +52,54 @@ def input_namespace(namespace: str, input_dir: str) -> str:
     return f"{namespace}_{digest}"
 
 
+def _new_table_path(spark: SparkSession) -> str:
+    return posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+
+
+class Scratch:
+    """Tables a job materializes for its own use, removed when it is done with them.
+
+    Use as a context manager; only folders written through :meth:`keep` in this
+    run are removed, so nothing the caller named is ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` once to a new folder under the checkpoint folder and read it."""
+        path = _new_table_path(self.spark)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def close(self) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+        self.paths = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *exc) -> None:
+        self.close()
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it.
 
     This cuts lineage (before a table that was read is replaced, or before a
     result is used several times) and computes the input only once, where
     ``DataFrame.checkpoint`` would compute it twice.  The folder is new for
-    every call, under ``<spark.checkpoint.dir>/tables``.
+    every call, under ``<spark.checkpoint.dir>/tables``, and stays because the
+    returned DataFrame reads it; jobs use :class:`Scratch` for their own steps.
     """
     spark = df.sparkSession
-    path = posixpath.join(checkpoint_root(spark), "tables", uuid.uuid4().hex)
+    path = _new_table_path(spark)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
