@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricestar.functions.json_values import iso_date
+from pricestar.functions.json_values import iso_date, json_int
 from pricestar.functions.labels import COUNTRY_AREA_ID, LEGEND_KEYS
 from pricestar.operators.documents import accepted_documents, current_documents
 from pricestar.sources.tables import read_table
@@ -128,8 +128,6 @@ def catalog_entries(catalogs: DataFrame, catalog: str) -> DataFrame:
     A fetch counts when its status is 200 and its body is an object whose
     ``data`` is an array; other rows give nothing.
     """
-    from pricestar.functions.json_values import json_int  # local: avoids a cycle in docs
-
     rows = catalogs.where((F.col("catalog") == catalog) & (F.col("http_status") == 200)
                           & F.col("body").isNotNull())
     parsed = rows.select("doc_id", "fetched_at",

@@ -159,3 +159,20 @@ def late_order_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     _run(q)
     return wh.read("late_orders")
 
+
+
+def order_window_totals_stream(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Hourly on-time order totals from the topic stream, each window written once.
+
+    The event-time watermark (``EVENT_WATERMARK``) bounds the dedup and window
+    state; a window is appended to the output table when the watermark passes
+    its end, so windows of the last hours of the topic stay open.
+    """
+    wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
+    orders = dedup_stream(decode_messages(read_topic_table(spark, input_dir)))
+    sink = wh.path("order_window_totals")
+    q = (window_totals_stream(orders).writeStream.format("parquet").outputMode("append")
+         .option("checkpointLocation", stream_checkpoint(spark, "order_window_totals", sink))
+         .trigger(availableNow=True).start(sink))
+    _run(q)
+    return wh.read("order_window_totals")

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
 
 from pricestar.functions.ceilings import lenient_ceiling, strict_ceiling
 from pricestar.functions.labels import status_label
-from pricestar.operators.documents import judge_documents, latest_from_judged
+from pricestar.operators.documents import (accepted_documents, judge_documents,
+                                           latest_from_judged)
 from pricestar.operators.fact import fact_with_dates
 from pricestar.operators.flatten import price_rows
-from pricestar.operators.documents import accepted_documents
 from tests.fixtures import DELETE, GOLDEN, document_row, documents_df, golden, ts
 
 
@@ -23,8 +24,7 @@ def _reasons(spark, rows):
 def test_golden_document_gives_the_expected_fact(spark):
     raw = documents_df(spark, [document_row(1, GOLDEN)])
     fact, dates = fact_with_dates(raw)
-    assert [tuple(r) for r in dates.collect()] == [(1, __import__("datetime").date(2024, 3, 4),
-                                                   3, 4, 2)]
+    assert [tuple(r) for r in dates.collect()] == [(1, dt.date(2024, 3, 4), 3, 4, 2)]
     got = sorted(
         (r.area_level, r.area_id, r.avg_price, r.ceiling_price, r.disparity_pct, r.status_id,
          r.date_id, r.commodity_id)
