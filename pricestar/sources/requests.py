@@ -104,7 +104,8 @@ def api_backfill(spark: SparkSession, input_dir: str,
     """Fetch every requested day from the price API and store the raw responses.
 
     The endpoint comes from the session setting ``pricestar.api.url``; without it
-    every request is stored as an error row.  Responses are written to the
+    every request is stored as an error row.  Output columns: ``doc_id, level_id,
+    commodity_id, period_date, fetched_at, http_status, body, error``.  Responses are written to the
     ``api_fetches`` table of the input's raw namespace first and the stored rows are returned, so nothing
     downstream re-runs the calls.
     """
@@ -114,8 +115,13 @@ def api_backfill(spark: SparkSession, input_dir: str,
     parallelism = int(spark.conf.get(API_PARALLELISM_CONF, "8"))
     wanted = expand_requests(read_table(spark, input_dir, "price_requests"))
     fetched = fetch_documents(wanted, transport, parallelism)
+    # Stored like price_documents (plus the error text), so the document jobs can
+    # read the backfill directly; the id is derived from the request and fetch time.
+    doc_id = F.abs(F.xxhash64("level_id", "commodity_id", "period_date", "fetched_at"))
+    stored = fetched.select(doc_id.alias("doc_id"), "level_id", "commodity_id", "period_date",
+                            "fetched_at", "http_status", "body", "error")
     path = table_path(spark, input_namespace("raw", input_dir), "api_fetches")
-    fetched.write.mode("overwrite").parquet(path)
+    stored.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
