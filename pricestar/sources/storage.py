@@ -108,16 +108,17 @@ def materialize(df: DataFrame) -> DataFrame:
 ROWS_PER_FILE = 1_000_000
 
 
-def partitioned_for_write(df: DataFrame, key: str, spread_by: tuple[str, ...]) -> DataFrame:
+def partitioned_for_write(df: DataFrame, key: str, spread_by: tuple[str, ...],
+                          rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Arrange rows so each key folder is written by tasks sized by its row count.
 
-    A key with ``n`` rows is spread over ``ceil(n / ROWS_PER_FILE)`` tasks by a
+    A key with ``n`` rows is spread over ``ceil(n / rows_per_file)`` tasks by a
     hash of ``spread_by``; a key holding a large share of the rows therefore
     gets many tasks and small keys one file each.  The count table has one row
     per key (days of a calendar), so it is broadcast.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).select(
-        key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(ROWS_PER_FILE))).alias("_b"))
+        key, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file))).alias("_b"))
     salted = df.join(F.broadcast(counts), df[key].eqNullSafe(counts[key]), "left") \
         .drop(counts[key])
     salt = F.pmod(F.xxhash64(*spread_by), F.coalesce(F.col("_b"), F.lit(1)))

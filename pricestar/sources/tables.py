@@ -25,8 +25,12 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     they are.
     """
     df = spark.read.parquet(table_location(input_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) read as they are
+        return df
+    if splits < cores:
         df = df.repartition(cores)
     return df
 

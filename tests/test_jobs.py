@@ -167,3 +167,17 @@ def test_landing_round_trips_through_csv(spark, warehouse, small):
                                           star.LANDED_PRICE_SCHEMA)) == _csv_rows(again)
     for name in ("provinces", "commodities", "status_legends"):
         assert os.path.isdir(wh.path(name))
+
+
+def test_partitioned_write_spreads_a_hot_day(spark):
+    from pricestar.sources.storage import partitioned_for_write
+
+    rows = [(1, i % 37, i % 5) for i in range(2000)] + [(d, 1, 1) for d in range(2, 12)]
+    df = spark.createDataFrame(rows, "date_id INT, area_id INT, commodity_id INT")
+    spread = partitioned_for_write(df, "date_id", ("area_id", "commodity_id"), rows_per_file=200)
+    placed = spread.withColumn("task", F.spark_partition_id())
+    tasks = {r.date_id: r.n for r in placed.groupBy("date_id").agg(
+        F.countDistinct("task").alias("n")).collect()}
+    assert tasks[1] >= 5  # the hot day is written by several tasks
+    assert all(tasks[d] == 1 for d in range(2, 12))
+    assert spread.count() == df.count()
