@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricestar.functions.json_values import json_int
-from pricestar.functions.timeparts import utc_day, utc_hour
+from pricestar.functions.timeparts import utc_hour
 from pricestar.sources.tables import read_table
 
 MESSAGE_SCHEMA = ("order_id VARIANT, customer_id VARIANT, furniture VARIANT, color VARIANT, "
@@ -167,31 +167,27 @@ def window_totals(on_time: DataFrame) -> DataFrame:
 def sessions(on_time: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Sessions of each customer's orders separated by more than ``gap_seconds``.
 
-    A customer may hold a large share of all orders, so sessions are first built
-    per customer and UTC day (splitting a hot customer across many tasks), then
-    the day segments, at most a few dozen per customer and day, are chained per
-    customer where a segment starts within the gap after the previous one ends.
+    Two orders in the same ``gap_seconds``-long time bucket are less than the gap
+    apart, so every bucket lies inside one session.  Buckets are therefore built
+    with a plain grouped aggregate (combined on the map side, so a customer
+    holding a large share of all orders is never sent whole to one task), and
+    the buckets of each customer, at most one per gap length of the calendar,
+    are then chained where one starts within the gap after the previous ends.
     """
+    gap_us = gap_seconds * 1_000_000
     rows = on_time.where(F.col("customer_id").isNotNull()).select(
-        "customer_id", "event_time", "kafka_partition", "kafka_offset",
-        F.col("price").cast("bigint").alias("price"), utc_day(F.col("event_time")).alias("_day"))
-    by_day = Window.partitionBy("customer_id", "_day").orderBy(
-        "event_time", "kafka_partition", "kafka_offset")
-    gap = F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(by_day))
-    rows = rows.withColumn("_new", F.when(gap.isNull() | (gap > gap_seconds * 1_000_000), 1)
-                           .otherwise(0))
-    rows = rows.withColumn("_seg", F.sum("_new").over(
-        by_day.rowsBetween(Window.unboundedPreceding, 0)))
-    segments = rows.groupBy("customer_id", "_day", "_seg").agg(
+        "customer_id", "event_time", F.col("price").cast("bigint").alias("price"),
+        F.floor(F.unix_micros("event_time") / F.lit(gap_us)).alias("_bucket"))
+    buckets = rows.groupBy("customer_id", "_bucket").agg(
         F.min("event_time").alias("start"), F.max("event_time").alias("end"),
         F.count(F.lit(1)).alias("orders"), F.sum("price").alias("revenue"))
-    by_customer = Window.partitionBy("customer_id").orderBy("start", "_day", "_seg")
-    seg_gap = F.unix_micros("start") - F.unix_micros(F.lag("end").over(by_customer))
-    segments = segments.withColumn(
-        "_new", F.when(seg_gap.isNull() | (seg_gap > gap_seconds * 1_000_000), 1).otherwise(0))
-    segments = segments.withColumn("_sid", F.sum("_new").over(
+    by_customer = Window.partitionBy("customer_id").orderBy("start")
+    gap = F.unix_micros("start") - F.unix_micros(F.lag("end").over(by_customer))
+    buckets = buckets.withColumn(
+        "_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+    buckets = buckets.withColumn("_sid", F.sum("_new").over(
         by_customer.rowsBetween(Window.unboundedPreceding, 0)))
-    return segments.groupBy("customer_id", "_sid").agg(
+    return buckets.groupBy("customer_id", "_sid").agg(
         F.min("start").alias("session_start"), F.max("end").alias("session_end"),
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("revenue").cast("bigint").alias("revenue")).drop("_sid")
