@@ -198,21 +198,21 @@ def latest_from_judged(judged: DataFrame) -> DataFrame:
 def current_documents(raw: DataFrame, level_id: int | None = None) -> DataFrame:
     """Accepted documents that are the latest fetch of their request.
 
-    One parse, then one shuffle by request key: a window keeps, per key, the
-    accepted fetch with the greatest ``(fetched_at, doc_id)``.  A request key
-    holds only the fetches of one level, commodity and day, so window partitions
-    stay small even when one commodity is hot.  Plans that need the current
-    documents several times (fact, date keys, roll-up areas, legends) share this
-    exchange.  With ``level_id`` only that level is read (the filter reaches the
-    Parquet scan).  Adds ``obs_day``, the request day.
+    One parse, then one shuffle by request key.  The winner per key is the first
+    row of ``(accepted, fetched_at, doc_id)`` descending; because it is a
+    ``row_number() == 1`` filter, Spark keeps only the first row per key on each
+    input partition before the shuffle (a partial group limit), so a request
+    fetched very often never sends all its fetches to one task.  With
+    ``level_id`` only that level is read (the filter reaches the Parquet scan).
+    Adds ``obs_day``, the request day.
     """
     if level_id is not None:
         raw = raw.where(F.col("level_id") == level_id)
     parsed = parse_documents(raw)
-    winner = F.max(F.when(F.col("accepted"), F.struct("fetched_at", "doc_id"))).over(
-        Window.partitionBy(*REQUEST_KEY))
-    ranked = parsed.withColumn("_win", winner)
-    current = ranked.where(F.col("accepted") & (F.col("_win.doc_id") == F.col("doc_id")))
+    first = Window.partitionBy(*REQUEST_KEY).orderBy(
+        F.col("accepted").desc(), F.col("fetched_at").desc(), F.col("doc_id").desc())
+    ranked = parsed.withColumn("_rn", F.row_number().over(first))
+    current = ranked.where((F.col("_rn") == 1) & F.col("accepted"))
     return current.select(*_META, "doc",
                           request_day(F.col("period_date")).alias("obs_day"))
 
