@@ -181,3 +181,52 @@ def test_partitioned_write_spreads_a_hot_day(spark):
     assert tasks[1] >= 5  # the hot day is written by several tasks
     assert all(tasks[d] == 1 for d in range(2, 12))
     assert spread.count() == df.count()
+
+
+class _RecordingSink:
+    """A warehouse that records the tables written to it and can fail on one."""
+
+    def __init__(self, fail_on=None):
+        self.names, self.fail_on = [], fail_on
+
+    def write(self, df, table, mode="append", partition_by=(), dynamic=False):
+        if table == self.fail_on:
+            raise RuntimeError(f"write of {table} failed")
+        self.names.append((table, mode, df.count()))
+
+
+def test_extract_load_appends_in_order_and_stops_at_the_first_failure(spark, warehouse, small):
+    def tables(name):
+        return spark.read.parquet(f"{small}/{name}.parquet")
+
+    sink = _RecordingSink()
+    star.run_extract_star_load(spark, tables("price_extracts"), tables("price_documents"),
+                               tables("catalog_documents"), sink)
+    assert [n for n, _, _ in sink.names] == ["dim_date", "dim_commodity", "dim_area",
+                                             "dim_status", "fact_daily_price"]
+    assert {m for _, m, _ in sink.names} == {"append"}
+    failing = _RecordingSink(fail_on="dim_area")
+    with pytest.raises(RuntimeError):
+        star.run_extract_star_load(spark, tables("price_extracts"), tables("price_documents"),
+                                   tables("catalog_documents"), failing)
+    assert [n for n, _, _ in failing.names] == ["dim_date", "dim_commodity"]
+
+
+def test_jdbc_writer_batches_and_appends(spark, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from pricestar.sources.storage import JdbcWarehouse
+
+    calls = []
+
+    def fake_jdbc(self, url, table, mode=None, properties=None):
+        calls.append((url, table, mode, properties))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", fake_jdbc)
+    # A made-up connection string for the test; nothing is contacted.
+    sink = JdbcWarehouse("jdbc:postgresql://warehouse.invalid/dw", {"user": "loader"},
+                         batch_size=500, num_partitions=4)
+    sink.write(spark.range(10), "dim_date")
+    assert calls and calls[0][0].startswith("jdbc:") and calls[0][1] == "dim_date"
+    assert calls[0][3] == {"user": "loader"}
+    assert sink.written == ["dim_date"]
