@@ -16,8 +16,8 @@ from pricestar.functions.labels import COUNTRY_AREA_ID, status_id
 from pricestar.operators.dimensions import (area_catalog_frame, build_dim_date,
                                             dim_commodity_frame, max_zone_count,
                                             rollup_areas, status_from_legends)
-from pricestar.operators.documents import (RETAIL_LEVEL, latest_from_judged,
-                                           parse_documents)
+from pricestar.operators.documents import (RETAIL_LEVEL, current_documents,
+                                           latest_from_judged, parse_documents)
 from pricestar.operators.fact import FACT_COLUMNS, attach_keys
 from pricestar.operators.flatten import legend_rows, price_rows
 from pricestar.operators.prices import clean
@@ -186,12 +186,7 @@ def run_extract_star_load(spark: SparkSession, lines: DataFrame, raw_docs: DataF
     keyed, dates = extract_fact(lines)
     fact = materialize(keyed.select(*EXTRACT_FACT_COLUMNS, "obs_date"))
     dates = build_dim_date(fact)
-    parsed = parse_documents(raw_docs)
-    latest = latest_from_judged(parsed.select("doc_id", "level_id", "commodity_id",
-                                              "period_date", "fetched_at", "accepted"))
-    docs = parsed.select("doc_id", "level_id", "fetched_at", F.explode(F.when(
-        F.col("accepted") & (F.col("level_id") == RETAIL_LEVEL), F.array("doc"))).alias("doc"))
-    docs = docs.join(latest.select("doc_id"), "doc_id", "inner")
+    docs = current_documents(raw_docs, RETAIL_LEVEL)
     areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
     statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
     tables = [("dim_date", dates), ("dim_commodity", dim_commodity_frame(catalogs)),
@@ -234,17 +229,11 @@ def run_document_landing(spark: SparkSession, raw: DataFrame, catalogs: DataFram
                          wh: ParquetWarehouse) -> DataFrame:
     """Land prices, provinces, commodities and legends as four CSV folders.
 
-    The documents are read and parsed once into a checkpoint; all four landings
-    derive from it.
+    The current retail documents are read and parsed once into a scratch table;
+    all four landings derive from it.
     """
-    parsed = parse_documents(raw)
-    judged = parsed.select("doc_id", "level_id", "commodity_id", "period_date", "fetched_at",
-                           "accepted")
-    latest = latest_from_judged(judged).where(F.col("level_id") == RETAIL_LEVEL)
-    docs = parsed.select("doc_id", "level_id", "fetched_at", F.explode(F.when(
-        F.col("accepted") & (F.col("level_id") == RETAIL_LEVEL), F.array("doc"))).alias("doc"))
     with Scratch(spark) as scratch:
-        docs = scratch.keep(docs.join(latest.select("doc_id"), "doc_id", "inner"))
+        docs = scratch.keep(current_documents(raw, RETAIL_LEVEL))
         prices = materialize(price_rows(docs).select(*LANDING_COLUMNS))
         areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
         statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
