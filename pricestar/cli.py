@@ -1,7 +1,8 @@
 """Command line: run one query or job and write its result.
 
-    spark-submit --py-files pricestar.zip -m pricestar fact_daily_price s3a://bucket/raw \
-        --output s3a://bucket/out/fact_daily_price
+    spark-submit --py-files pricestar.zip pricestar/__main__.py fact_daily_price \
+        s3a://bucket/raw --output s3a://bucket/out/fact_daily_price
+    python -m pricestar dim_status /data/raw --show 5
 
 Without ``--output`` the first rows are shown.  The session comes from
 ``spark-submit``; its settings (warehouse, checkpoint folder, JDBC and API
