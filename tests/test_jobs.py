@@ -230,3 +230,25 @@ def test_jdbc_writer_batches_and_appends(spark, monkeypatch):
     assert calls and calls[0][0].startswith("jdbc:") and calls[0][1] == "dim_date"
     assert calls[0][3] == {"user": "loader"}
     assert sink.written == ["dim_date"]
+
+
+def test_single_split_tables_are_spread_over_the_cores(spark):
+    from pricestar.sources.tables import read_table
+
+    folder = tempfile.mkdtemp(prefix="in-", dir="/tmp")
+    spark.range(100).coalesce(1).write.parquet(os.path.join(folder, "one.parquet"))
+    spark.range(100).repartition(16).write.parquet(os.path.join(folder, "many.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    assert read_table(spark, folder, "one").rdd.getNumPartitions() == cores
+    assert read_table(spark, folder, "many").rdd.getNumPartitions() >= cores
+    assert read_table(spark, folder, "one").count() == 100
+
+
+def test_document_validation_writes_the_reject_table(spark, warehouse, small):
+    from pricestar.operators.documents import document_validation
+
+    verdicts = document_validation(spark, small)
+    wh = ParquetWarehouse(spark, input_namespace("validation", small))
+    rejects = wh.read("rejected_documents")
+    assert rejects.columns == ["doc_id", "reason", "body"]
+    assert rejects.count() == verdicts.where("not accepted").count()
