@@ -257,6 +257,37 @@ def encode_events(events: DataFrame) -> DataFrame:
     return events.select("kafka_partition", "kafka_offset", value.alias("value"))
 
 
+# Offsets per bucket when looking for missing offsets in a topic partition.
+OFFSET_BUCKET = 1_000_000
+
+
+def offset_gaps(messages: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
+    """Runs of missing offsets strictly inside each topic partition's offset range.
+
+    A topic partition can hold a large share of all messages, so it is never
+    ordered as a whole: offsets are ordered inside buckets of ``bucket``
+    offsets (a window per partition and bucket), and the gaps between buckets
+    come from a table with one row per non-empty bucket.  Repeated copies of a
+    message count once.
+    """
+    offsets = messages.select("kafka_partition", "kafka_offset").distinct().withColumn(
+        "_b", F.floor(F.col("kafka_offset") / F.lit(bucket)))
+    inside = Window.partitionBy("kafka_partition", "_b").orderBy("kafka_offset")
+    local = offsets.withColumn("_prev", F.lag("kafka_offset").over(inside)).where(
+        F.col("kafka_offset") - F.col("_prev") > 1).select(
+        "kafka_partition", (F.col("_prev") + 1).alias("gap_start"),
+        (F.col("kafka_offset") - 1).alias("gap_end"))
+    spans = offsets.groupBy("kafka_partition", "_b").agg(
+        F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
+    across = Window.partitionBy("kafka_partition").orderBy("_b")
+    between = spans.withColumn("_prev_hi", F.lag("_hi").over(across)).where(
+        F.col("_lo") - F.col("_prev_hi") > 1).select(
+        "kafka_partition", (F.col("_prev_hi") + 1).alias("gap_start"),
+        (F.col("_lo") - 1).alias("gap_end"))
+    gaps = local.unionByName(between)
+    return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
+
+
 # ---------------------------------------------------------------- query entry points
 
 def _messages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -315,3 +346,8 @@ def event_time_lag(spark: SparkSession, input_dir: str) -> DataFrame:
 def hourly_customers_approx(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate distinct customers per hourly window of on-time orders."""
     return hourly_customers(on_time_orders(_orders(spark, input_dir)))
+
+
+def order_topic_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Runs of missing offsets in each topic partition, to detect lost messages."""
+    return offset_gaps(_messages(spark, input_dir))

@@ -152,3 +152,20 @@ def test_quantiles_within_rank_error(spark):
 
     for q, est in ((0.5, row.p50), (0.9, row.p90)):
         assert exact(q - 0.01) <= est <= exact(q + 0.01)
+
+
+def test_offset_gaps_match_brute_force_across_buckets(spark):
+    from pricestar.operators.orders import offset_gaps
+
+    rng = random.Random(23)
+    present = {p: sorted(rng.sample(range(400), 300)) for p in range(3)}
+    rows = [(p, o, T0, "{}") for p, offs in present.items() for o in offs]
+    rows += rows[:20]  # repeated copies count once
+    got = sorted(tuple(r) for r in offset_gaps(
+        spark.createDataFrame(rows, MESSAGE_COLUMNS), bucket=50).collect())
+    want = []
+    for p, offs in present.items():
+        for a, b in zip(offs, offs[1:]):
+            if b - a > 1:
+                want.append((p, a + 1, b - 1, b - a - 1))
+    assert got == sorted(want)
