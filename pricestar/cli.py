@@ -46,6 +46,7 @@ def available() -> dict[str, Query]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the named query on the input folder, write or show it."""
     queries = available()
     parser = argparse.ArgumentParser(prog="pricestar", description=__doc__.splitlines()[0])
     parser.add_argument("query", choices=sorted(queries))

@@ -282,6 +282,7 @@ def threshold_fit(training: DataFrame) -> DataFrame:
 
 
 def threshold_training_rows(raw_docs: DataFrame) -> DataFrame:
+    """Province rows of retail documents with a stated gap and an exact green, yellow or red colour."""
     rows = retail_clean_frame(raw_docs).where(
         (F.col("area_level") == "province") & F.col("disparity_pct").isNotNull())
     label = (F.when(F.col("color") == "green", 1).when(F.col("color") == "yellow", 2)

@@ -51,6 +51,7 @@ def build_dim_date(rows: DataFrame, first_key: int = 1) -> DataFrame:
 
 
 def dim_date_frame(raw_docs: DataFrame) -> DataFrame:
+    """dim_date over the clean rows of the retail documents in ``raw_docs``."""
     return build_dim_date(retail_clean_frame(raw_docs))
 
 
@@ -69,6 +70,7 @@ def latest_catalog_rows(rows: DataFrame) -> DataFrame:
 
 
 def dim_commodity_frame(catalogs: DataFrame) -> DataFrame:
+    """dim_commodity: the latest commodities catalog fetch that lists rows, as given."""
     rows = latest_catalog_rows(commodity_catalog_rows(catalogs))
     return rows.select("commodity_id", "commodity_name", "sector_name")
 
@@ -106,6 +108,7 @@ def rollup_areas(zone_count: DataFrame) -> DataFrame:
 
 
 def dim_area_frame(catalogs: DataFrame, raw_docs: DataFrame) -> DataFrame:
+    """dim_area: latest provinces catalog rows plus the country and zone roll-up rows."""
     return area_catalog_frame(catalogs).unionByName(
         rollup_areas(max_zone_count(retail_documents(raw_docs))))
 
@@ -134,6 +137,7 @@ def status_from_legends(spark: SparkSession, legends: DataFrame) -> DataFrame:
 
 
 def dim_status_frame(spark: SparkSession, raw_docs: DataFrame) -> DataFrame:
+    """dim_status from the legends of the retail documents in ``raw_docs``."""
     legends = legend_rows(retail_documents(raw_docs), extra=("fetched_at",))
     return status_from_legends(spark, legends)
 

@@ -36,6 +36,7 @@ def fact_with_dates(raw_docs: DataFrame, extra: tuple[str, ...] = ()) -> tuple[D
 
 
 def fact_daily_price_frame(raw_docs: DataFrame) -> DataFrame:
+    """The fact columns of the retail documents in ``raw_docs``."""
     fact, _ = fact_with_dates(raw_docs)
     return fact.select(*FACT_COLUMNS)
 

@@ -136,6 +136,7 @@ def dedup_orders(events: DataFrame) -> DataFrame:
 
 
 def lateness_seconds() -> Column:
+    """Seconds from event time to broker time (negative when the event is ahead)."""
     return (F.unix_micros("kafka_ts") - F.unix_micros("event_time")) / F.lit(1_000_000.0)
 
 

@@ -60,6 +60,7 @@ def build_star(spark: SparkSession, raw_docs: DataFrame, catalogs: DataFrame) ->
 
 
 def read_star(spark: SparkSession, input_dir: str) -> Star:
+    """The five star tables built from the raw tables of ``input_dir``."""
     return build_star(spark, read_table(spark, input_dir, "price_documents"),
                       read_table(spark, input_dir, "catalog_documents"))
 

@@ -53,6 +53,7 @@ def stage_documents(spark: SparkSession, raw: DataFrame, wh: ParquetWarehouse) -
 
 
 def write_rejects(staged: DataFrame, wh: ParquetWarehouse) -> None:
+    """Store rejected documents with their reason and body."""
     rejects = staged.where(~F.col("accepted")).select("doc_id", "reason", "body")
     wh.write(rejects, "rejected_documents")
 
@@ -107,6 +108,7 @@ def _read_stored_fact(wh: ParquetWarehouse) -> DataFrame:
 
 def run_document_star_load(spark: SparkSession, raw: DataFrame, catalogs: DataFrame,
                            wh: ParquetWarehouse) -> Star:
+    """Stage, reject, build, check and load into ``wh``; returns the star as built."""
     wh.create_namespace()
     staged = stage_documents(spark, raw, wh)
     write_rejects(staged, wh)
@@ -217,6 +219,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a landed CSV folder with a fixed schema, text kept unchanged."""
     return (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false").schema(schema).csv(path))
 

@@ -71,6 +71,7 @@ def http_transport(url: str) -> Transport:
 
 
 def unconfigured_transport(_: str, __: dict) -> tuple[None, None, str]:
+    """Transport used when no endpoint is configured: every call is an error row."""
     return None, None, f"no price API endpoint configured ({API_URL_CONF})"
 
 

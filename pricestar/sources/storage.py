@@ -37,6 +37,7 @@ def is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` (and its parents) if it is absent."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)

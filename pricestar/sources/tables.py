@@ -36,6 +36,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def table_location(input_dir: str, name: str) -> str:
+    """Path of raw table ``name`` in ``input_dir``."""
     return posixpath.join(input_dir, f"{name}.parquet")
 
 
