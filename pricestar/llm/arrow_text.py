@@ -125,7 +125,8 @@ def shingles(words: np.ndarray, first: np.ndarray, size: int) -> list[np.ndarray
     out = []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= size:
-            out.append(np.unique(rolled[a:b - size + 1]))
+            own = np.sort(rolled[a:b - size + 1])
+            out.append(own[np.append(True, own[1:] != own[:-1])])
         elif b > a:
             whole = np.zeros(1, np.uint64)
             for word in words[a:b]:

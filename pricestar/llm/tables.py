@@ -29,19 +29,13 @@ def crc_bucket(column: Column | str, buckets: int) -> Column:
     return F.pmod(F.crc32(column.cast("string").cast("binary")), F.lit(buckets))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, target: str, per_class: int,
-                    seed: int = 7) -> DataFrame:
-    """At most ``per_class`` labelled documents of each class, as ``text`` and ``target``.
+def labelled_sample(documents: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
+    """``text`` and ``target`` of at most ``rows`` labelled documents.
 
-    The sample takes the rows with the smallest hashes of their ids, so it is the same in
-    every run.  It is bounded by ``per_class``, which also bounds the broadcast.
+    The sample takes the labels with the smallest hashes of their ids, so it keeps the classes'
+    proportions and is the same in every run.  ``rows`` also bounds what is broadcast.
     """
-    from pyspark.sql import Window
-
-    rank = F.row_number().over(Window.partitionBy("target").orderBy("turn", "doc_id"))
     chosen = (labels.select("doc_id", F.col(target).cast("int").alias("target"))
               .where(F.col("doc_id").isNotNull() & F.col("target").isin(0, 1))
-              .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id"))
-              .withColumn("rank", rank).where(F.col("rank") <= per_class)
-              .select("doc_id", "target"))
-    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
