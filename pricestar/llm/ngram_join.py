@@ -36,6 +36,8 @@ SIZE, PERCENT = 5, 80
 KEY_HASHES, MISS = 4, 1e-9
 #: Sets in one part of a block.
 PART_ROWS = 3_000
+#: About how many sets of a large block are compared with all its parts first.
+SAMPLE_ROWS = 50
 
 
 def ngram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -44,12 +46,17 @@ def ngram_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingles(*word_hashes(data, offsets), size)
 
 
+def set_digest(ngrams: np.ndarray) -> int:
+    """A 64-bit number that stands for the whole set."""
+    return xxhash.xxh3_64_intdigest(ngrams.tobytes()) - (1 << 63)
+
+
 def linked(common, one, other, percent: int):
     """Whether sets of the given sizes with ``common`` shared members reach the threshold."""
     return (100 * common >= percent * (one + other - common)) & (common > 0)
 
 
-def join_sets(sets: list[np.ndarray], percent: int, probes_at_once: int = 512) -> np.ndarray:
+def join_sets(sets: list[np.ndarray], percent: int, probes_at_once: int = 256) -> np.ndarray:
     """For each set the index of the first set it is linked with, directly or through others."""
     count = len(sets)
     root = np.arange(count)
@@ -125,7 +132,13 @@ def describe(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, ngrams, node, keys``: set size, set digest and min-hash keys of every row."""
     keys = ceil(log(MISS) / log(1 - (percent / 100) ** KEY_HASHES))
     random = np.random.default_rng(11)
-    factors = random.integers(1 << 20, 1 << 32, (keys * KEY_HASHES, 2), dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+    flips, factors = random.integers(1 << 20, 1 << 32, (2, keys * KEY_HASHES, 1), np.uint64).astype(np.uint32)
+    factors |= np.uint32(1)
+
+    def min_hashes(ngrams: np.ndarray) -> np.ndarray:
+        high = (ngrams >> np.uint64(32)).astype(np.uint32)
+        return np.min([((high[i:i + 4096] ^ flips) * factors).min(axis=1)
+                       for i in range(0, len(high), 4096)], axis=0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,17 +149,15 @@ def describe(documents: DataFrame, size: int, percent: int) -> DataFrame:
                     nodes.append(None)
                     found.append(None)
                     continue
-                nodes.append(xxhash.xxh3_128_digest(ngrams.tobytes()))
-                high = (ngrams >> np.uint64(32)).astype(np.uint32)
-                least = np.array([((high ^ a) * b).min() for a, b in factors])
+                nodes.append(set_digest(ngrams))
                 found.append([xxhash.xxh3_64_intdigest(part.tobytes(), seed=i) - (1 << 63)
-                              for i, part in enumerate(least.reshape(keys, KEY_HASHES))])
+                              for i, part in enumerate(min_hashes(ngrams).reshape(keys, KEY_HASHES))])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.binary()),
+                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(nodes, pa.int64()),
                  pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "ngrams", "node", "keys"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, ngrams long, node binary, keys array<long>")
+        run, "doc_id long, ngrams long, node long, keys array<long>")
 
 
 def _joined(size: int, percent: int):
@@ -156,12 +167,12 @@ def _joined(size: int, percent: int):
         wanted = table["node"].to_pylist()
         for expected, ngrams in zip(wanted, ngram_sets(table["text"], size)):
             # Rows that share an id may hold another text than the one that is meant.
-            if expected not in nodes and xxhash.xxh3_128_digest(ngrams.tobytes()) == expected:
+            if expected not in nodes and len(ngrams) and set_digest(ngrams) == expected:
                 nodes[expected] = len(sets)
                 sets.append(ngrams)
         names, root = list(nodes), join_sets(sets, percent)
-        return pa.table({"a": pa.array(names, pa.binary()),
-                         "b": pa.array([names[i] for i in root], pa.binary())})
+        return pa.table({"a": pa.array(names, pa.int64()),
+                         "b": pa.array([names[i] for i in root], pa.int64())})
 
     return run
 
@@ -190,7 +201,7 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     def compare(members: DataFrame) -> DataFrame:
         found = members.join(texts, F.col("doc_id").eqNullSafe(F.col("_doc")))
         return (found.select("root", "part", "turn", "node", "text").groupBy("root", "part", "turn")
-                .applyInArrow(_joined(size, percent), "a binary, b binary"))
+                .applyInArrow(_joined(size, percent), "a long, b long"))
 
     links = saved(compare(placed.withColumn("turn", F.lit(0))))
     if placed.where("parts > 1").limit(1).count():
@@ -220,7 +231,7 @@ def _between_parts(placed: DataFrame, links: DataFrame, compare, part_rows: int)
         hosts = large.select("root", "part", "node", "doc_id").join(turn, ["root", "part"])
         return compare(visitors.unionByName(hosts).distinct())
 
-    sample = large.where(F.pmod(F.xxhash64(F.lit(2), "node"), F.col("parts") * F.lit(part_rows // 50 + 1)) < 50)
+    sample = large.where(F.pmod(F.xxhash64(F.lit(2), "node"), F.col("parts") * part_rows) < SAMPLE_ROWS)
     links = saved(links.union(against_all(sample, F.lit(1))))
     groups = large.join(connected_components(links).withColumnRenamed("root", "group"), "node")
     sizes = groups.groupBy("root", "group").count()
