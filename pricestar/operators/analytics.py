@@ -19,6 +19,7 @@ from pricestar.operators.documents import (REQUEST_KEY, accepted_documents, curr
 from pricestar.operators.fact import fact_with_dates
 from pricestar.operators.flatten import national_struct, price_rows
 from pricestar.operators.prices import clean, retail_clean_frame
+from pricestar.session import checkpoint_root
 from pricestar.sources.extracts import scan_lines
 from pricestar.sources.tables import read_table
 
@@ -106,8 +107,8 @@ def reconciliation(raw_docs: DataFrame) -> DataFrame:
                       F.col("doc.national.avg_price").alias("stated_price"),
                       F.when(n > 0, total / n).alias("province_mean"),
                       n.cast("bigint").alias("provinces"))
-    return out.withColumn("diff_pct", F.lit(100.0) * (F.col("stated_price") - F.col("province_mean"))
-                          / F.col("province_mean"))
+    return out.withColumn("diff_pct", F.try_divide(
+        F.lit(100.0) * (F.col("stated_price") - F.col("province_mean")), F.col("province_mean")))
 
 
 def national_price_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -166,8 +167,8 @@ def margins(raw_docs: DataFrame) -> DataFrame:
     agg = agg.where((F.col("_l1") > 0) & (F.col("_l3") > 0))
     return agg.select("commodity_id", "obs_day", "producer_price", "wholesale_price",
                       "retail_price",
-                      (F.lit(100.0) * (F.col("retail_price") - F.col("producer_price"))
-                       / F.col("producer_price")).alias("margin_pct"))
+                      F.try_divide(F.lit(100.0) * (F.col("retail_price") - F.col("producer_price")),
+                                   F.col("producer_price")).alias("margin_pct"))
 
 
 def level_margin(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -247,6 +248,9 @@ def threshold_fit(training: DataFrame) -> DataFrame:
         F.sum("n3").over(inside).alias("a3"))
     local = local.withColumn("f", F.col("a2") - F.col("a1")).withColumn(
         "best_local", F.min(F.struct("f", "v")).over(inside))
+    # Both uses below must see the same ranges, whose borders come from random samples.
+    checkpoint_root(local.sparkSession)
+    local = local.checkpoint()
     # One row per partition: its totals and its best (f, v); the prefix over
     # earlier partitions gives each partition its offsets.
     per_part = local.groupBy("pid").agg(

@@ -73,8 +73,8 @@ def _decoded_fields(p: Column) -> list[Column]:
 
 
 def event_time(ts: Column) -> Column:
-    """Epoch seconds to a timestamp, rounded to the microsecond."""
-    return F.timestamp_micros(F.round(ts * F.lit(1_000_000)).cast("long"))
+    """Epoch seconds to a timestamp, rounded to the microsecond; null if out of range."""
+    return F.timestamp_micros(F.round(ts * F.lit(1_000_000)).try_cast("long"))
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

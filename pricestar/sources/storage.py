@@ -174,7 +174,8 @@ class JdbcWarehouse:
 
     def write(self, df: DataFrame, table: str, mode: str = "append",
               partition_by: tuple[str, ...] = (), dynamic: bool = False) -> None:
-        (df.coalesce(self.num_partitions).write.mode(mode)
+        # The shuffle keeps the work before it parallel; only the connections are few.
+        (df.repartition(self.num_partitions).write.mode(mode)
          .option("batchsize", self.batch_size).option("numPartitions", self.num_partitions)
          .option("truncate", "true")
          .jdbc(self.url, table, properties=self.properties))

@@ -34,6 +34,8 @@ MESSAGE_COLUMNS = "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP,
 # Watermark delays: orders are sent up to an hour after they happen and counted
 # as on time up to two hours, so windows are final three hours after they end.
 EVENT_WATERMARK = "3 hours"
+# Retries reach the broker within a day, whatever the age of their events.
+BROKER_WATERMARK = "1 day"
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
@@ -110,12 +112,14 @@ def event_publish(spark: SparkSession, input_dir: str) -> DataFrame:
     return wh.read("published").select("kafka_partition", "kafka_offset", "value")
 
 
-def dedup_stream(events: DataFrame) -> DataFrame:
-    """Drop producer retries within the event-time watermark; keeps the first arrival.
+def dedup_stream(events: DataFrame, clock: str = "event_time", delay: str = EVENT_WATERMARK) -> DataFrame:
+    """Drop producer retries within the watermark of ``clock``; keeps the first arrival.
+
+    Rows older than the watermark are dropped, so late orders need the broker's clock.
 
     Messages without an order id are all kept.
     """
-    watermarked = events.withWatermark("event_time", EVENT_WATERMARK)
+    watermarked = events.withWatermark(clock, delay)
     keyed = watermarked.where(F.col("order_id").isNotNull()).dropDuplicatesWithinWatermark(
         ["order_id"])
     return keyed.unionByName(watermarked.where(F.col("order_id").isNull()))
@@ -151,7 +155,7 @@ def late_order_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the quarantine of late orders as a stream; return the quarantine table."""
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
     topic = read_topic_table(spark, input_dir)
-    orders = dedup_stream(decode_messages(topic))
+    orders = dedup_stream(decode_messages(topic), "kafka_ts", BROKER_WATERMARK)
     checkpoint = stream_checkpoint(spark, "late_orders", wh.path("late_orders"))
     q = (late_stream(orders).writeStream.format("parquet")
          .option("checkpointLocation", checkpoint)

@@ -28,7 +28,7 @@ def _topic_files(spark, folder):
     for i in range(300):
         hour = rng.randrange(4)
         sent = T0 + dt.timedelta(hours=hour, minutes=rng.randrange(60))
-        lag = dt.timedelta(minutes=rng.choice([5, 30, 50, 130, 200]))
+        lag = dt.timedelta(minutes=rng.choice([5, 30, 50, 130, 200, 900]))
         body = {"order_id": f"o{i}", "customer_id": rng.randrange(20), "furniture": "Desk",
                 "color": "oak", "price": rng.choice([None, rng.randrange(100, 999)]),
                 "ts": (sent - lag).timestamp()}
@@ -73,6 +73,6 @@ def test_streaming_forms_match_batch_forms(spark):
     assert len(starts) == len(set(starts))  # each window emitted once
 
     late = _run_to_memory(late_stream(dedup_stream(decode_messages(
-        read_topic(spark, folder + "/hour=*", files_per_trigger=1)))), "late_stream",
+        read_topic(spark, folder + "/hour=*", files_per_trigger=1)), "kafka_ts", "1 day")), "late_stream",
         os.path.join(ck, "late"))
     assert spark_rows(late) == spark_rows(late_orders(batch))
