@@ -128,7 +128,8 @@ class Automaton:
     def match(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Outcome for every word; all words advance letter by letter, and most drop out early."""
         state = np.full(len(starts), 2, np.int32)
-        alive, place = np.arange(len(starts)), starts
+        alive = np.flatnonzero(ends > starts)
+        place = starts[alive]
         while len(alive):
             after = self.next[state[alive], self.table[np.minimum(codes[place], 0xFFFF)]]
             state[alive] = after
