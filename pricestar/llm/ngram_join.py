@@ -189,7 +189,12 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("other"))
               .where("b != other").drop("other"))
-    block = connected_components(keyed.join(shared, "key").select(F.col("node").alias("a"), "b"))
+    # A set may meet another partner under each key; joining them all to the least one keeps the
+    # groups and leaves about one edge for each set.
+    partners = keyed.join(shared, "key").groupBy("node").agg(F.collect_set("b").alias("partners"))
+    block = connected_components(partners.select(
+        F.explode(F.array_append("partners", F.col("node"))).alias("a"),
+        F.array_min("partners").alias("b")).distinct())
 
     # Each block in parts of bounded size; nearly all blocks are one part.
     parts = block.groupBy("root").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
