@@ -194,15 +194,17 @@ def edit_likeness(spark: SparkSession, input_dir: str) -> DataFrame:
     from their beginnings.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = "", fingerprint("")  # the next document of one row is often the next row
         for batch in batches:
             out = []
             for doc, text, other in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
                 text, other = text or "", other or ""
                 new = edited(text, other)
-                own, changed = fingerprint(text), fingerprint(new)
+                own = last[1] if text == last[0] else fingerprint(text)
+                changed, last = fingerprint(new), (other, fingerprint(other))
                 shared = SpanIndex(text).common_extension(0, SpanIndex(new), 0)
                 out.append((doc, len(text), hashlib.sha256(new.encode()).hexdigest(), own, changed,
-                            likeness(own, changed), likeness(own, fingerprint(other)), shared))
+                            likeness(own, changed), likeness(own, last[1]), shared))
             columns = list(zip(*out)) or [()] * 8
             kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(),
                      pa.float64(), pa.int64()]
