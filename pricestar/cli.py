@@ -16,9 +16,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricestar.operators import (analytics, dimensions, documents, fact, flatten, orders,
-                                 prices, quality, series)
-from pricestar.plans import incremental, star
+from pricestar.operators import (analytics, dimensions, documents, fact, flatten, national,
+                                 orders, prices, quality, revisions, series)
+from pricestar.plans import incremental, landed, reports, requested, star
 from pricestar.sources import extracts, requests
 from pricestar.streaming import documents as stream_documents
 from pricestar.streaming import events as stream_events
@@ -26,7 +26,7 @@ from pricestar.streaming import events as stream_events
 Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (documents, flatten, prices, dimensions, fact, quality, series, analytics, orders,
-           extracts, requests, star, incremental, stream_documents, stream_events)
+           extracts, requests, star, incremental, national, revisions, landed, reports, requested, stream_documents, stream_events)
 
 
 def available() -> dict[str, Query]:

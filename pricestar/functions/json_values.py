@@ -10,7 +10,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_TYPES = ("VOID", "TINYINT", "SMALLINT", "INT", "BIGINT")
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+
+#: Reader options under which single quotes and ``NaN`` make a text malformed.
+STRICT_JSON = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE",
+               "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_single_json_value(text: Column) -> Column:
+    """True when nothing but white space follows the JSON value that ``text`` begins with.
+
+    Spark's JSON parsers stop after the first value.  Between brackets, trailing text breaks
+    the syntax unless it begins with the closing bracket, so two kinds of brackets are tried.
+    Both functions only scan tokens and build no values.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))) == 1
+    return F.coalesce(in_array & in_object, F.lit(False))
 
 
 def json_int(v: Column) -> Column:
@@ -18,9 +34,20 @@ def json_int(v: Column) -> Column:
     return F.when(is_json_integer_or_null(v), F.try_variant_get(v, "$", "int"))
 
 
+def is_json_integer(v: Column) -> Column:
+    """True for a number written without point or exponent, of up to 38 digits.
+
+    Integers beyond 64 bits are kept as decimals.  So is ``12040.0``, whose zeros are dropped,
+    but its value fits 64 bits.
+    """
+    kind = F.schema_of_variant(v)
+    wide = kind.rlike(r"^DECIMAL\([0-9]+,0\)$") & F.try_variant_get(v, "$", "bigint").isNull()
+    return kind.isin(*_INTEGER_TYPES) | wide
+
+
 def is_json_integer_or_null(v: Column) -> Column:
     """True for a missing value, JSON null, or a number without point or exponent."""
-    return v.isNull() | F.schema_of_variant(v).isin(*_INTEGER_TYPES)
+    return v.isNull() | F.is_variant_null(v) | is_json_integer(v)
 
 
 def iso_date(text: Column) -> Column:

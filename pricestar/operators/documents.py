@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricestar.functions.json_values import is_json_integer_or_null, json_int, request_day
+from pricestar.functions.json_values import (STRICT_JSON, is_json_integer_or_null,
+                                            is_single_json_value, json_int, request_day)
 from pricestar.sources.storage import ParquetWarehouse, input_namespace, materialize
 from pricestar.sources.tables import read_table
 
@@ -34,7 +35,6 @@ DOCUMENT_SCHEMA = (
     "map_color: STRING>>, "
     "_corrupt_record STRING"
 )
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 
 REQUEST_KEY = ("level_id", "commodity_id", "period_date")
 RETAIL_LEVEL = 3
@@ -68,6 +68,7 @@ def _reason(p: Column, body: Column, http_status: Column) -> Column:
         p.isNull()
         | ~body.rlike(r"^\s*\{")
         | (p["_corrupt_record"].isNotNull() & F.try_parse_json(body).isNull())
+        | ~is_single_json_value(body)
     )
     bad_number = ~(
         _all_integers(settings, ("id", "komoditas_id"))
@@ -148,7 +149,7 @@ def parse_documents(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     parsed = raw.select(
         *_META, "body",
         F.when(F.col("body").isNotNull(),
-               F.from_json("body", DOCUMENT_SCHEMA, _JSON_OPTIONS)).alias("_p"),
+               F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)).alias("_p"),
     )
     return parsed.select(
         *_META, *extra,

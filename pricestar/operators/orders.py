@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricestar.functions.json_values import json_int
+from pricestar.functions.json_values import (STRICT_JSON, is_json_integer, is_single_json_value,
+                                            json_int)
 from pricestar.functions.timeparts import utc_hour
 from pricestar.sources.tables import read_table
 
 MESSAGE_SCHEMA = ("order_id VARIANT, customer_id VARIANT, furniture VARIANT, color VARIANT, "
                   "price VARIANT, ts VARIANT, _corrupt_record STRING")
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
 FIELDS = ("order_id", "customer_id", "furniture", "color", "price", "ts")
 TEXT_FIELDS = ("order_id", "furniture", "color")
 INT_FIELDS = ("customer_id", "price")
@@ -28,7 +28,6 @@ EVENT_COLUMNS = SOURCE + FIELDS + ("event_time",)
 LATE_AFTER_SECONDS = 7200
 SESSION_GAP_SECONDS = 1800
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def _type(v: Column) -> Column:
@@ -52,10 +51,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         *SOURCE, "value",
         F.when(F.col("value").isNotNull(),
-               F.from_json("value", MESSAGE_SCHEMA, _JSON_OPTIONS)).alias("_p"))
+               F.from_json("value", MESSAGE_SCHEMA, STRICT_JSON)).alias("_p"))
     is_object = (F.col("_p").isNotNull() & F.col("value").rlike(r"^\s*\{")
                  & (F.col("_p._corrupt_record").isNull()
-                    | F.try_parse_json(F.col("value")).isNotNull()))
+                    | F.try_parse_json(F.col("value")).isNotNull())
+                 & is_single_json_value(F.col("value")))
     return parsed.withColumn("is_object", F.coalesce(is_object, F.lit(False)))
 
 
@@ -66,7 +66,7 @@ def _decoded_fields(p: Column) -> list[Column]:
         if f in TEXT_FIELDS:
             out.append(F.when(_is_text(v), F.variant_get(v, "$", "string")).alias(f))
         elif f in INT_FIELDS:
-            out.append(F.when(_type(v).isin(*_INTEGER_TYPES), json_int(v)).alias(f))
+            out.append(json_int(v).alias(f))
         else:
             out.append(F.when(_is_number(v), F.try_variant_get(v, "$", "double")).alias(f))
     return out
@@ -107,7 +107,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
         if f in TEXT_FIELDS:
             ok = _is_text(v)
         elif f in INT_FIELDS:
-            ok = _type(v).isin(*_INTEGER_TYPES)
+            ok = is_json_integer(v)
         else:
             ok = _is_number(v)
         bad = bad | (~_is_json_null(v) & ~ok)

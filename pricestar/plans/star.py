@@ -9,7 +9,7 @@ rerun on the same input stores the same rows again, never twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.functions.labels import COUNTRY_AREA_ID, status_id
@@ -65,9 +65,15 @@ def star_from_staged(spark: SparkSession, staged: DataFrame, catalogs: DataFrame
     retail_latest = latest.where(F.col("level_id") == RETAIL_LEVEL).select("doc_id", "obs_day")
     docs = (staged.where(F.col("accepted") & (F.col("level_id") == RETAIL_LEVEL))
             .join(retail_latest, "doc_id", "inner"))
+    return star_from_documents(spark, docs, catalogs)
+
+
+def star_from_documents(spark: SparkSession, docs: DataFrame, catalogs: DataFrame,
+                        fact_columns: tuple[str, ...] = FACT_COLUMNS) -> Star:
+    """The five tables from the current retail documents and the catalog fetches."""
     clean_rows = clean(price_rows(docs, extra=("obs_day",)))
     dates = build_dim_date(clean_rows)
-    fact = attach_keys(clean_rows, dates).select(*FACT_COLUMNS)
+    fact = attach_keys(clean_rows, dates).select(*fact_columns)
     areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
     legends = legend_rows(docs, extra=("fetched_at",))
     statuses = status_from_legends(spark, legends)
@@ -142,6 +148,12 @@ def star_full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- extracts
 
+def area_level_of_id(area_id: Column) -> Column:
+    """Level that an area id alone tells: the country's, a zone's above it, else a province's."""
+    return (F.when(area_id == COUNTRY_AREA_ID, "country").when(area_id > COUNTRY_AREA_ID, "zone")
+            .otherwise("province"))
+
+
 def extract_fact(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Fact rows of landed extracts (one per CSV row) and their date dimension.
 
@@ -149,9 +161,7 @@ def extract_fact(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     count as provinces.
     """
     rows = clean(scan_lines(lines))
-    level = (F.when(F.col("area_id") == COUNTRY_AREA_ID, "country")
-             .when(F.col("area_id") > COUNTRY_AREA_ID, "zone").otherwise("province"))
-    rows = rows.withColumn("area_level", level)
+    rows = rows.withColumn("area_level", area_level_of_id(F.col("area_id")))
     dates = build_dim_date(rows)
     # dim_date holds one row per observed day: bounded by the calendar.
     keyed = (rows.join(F.broadcast(dates.select("obs_date", "date_id")), "obs_date", "left")
@@ -211,17 +221,18 @@ def extract_star_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- landing
 
+#: Text passes a CSV folder unchanged: quotes are doubled, line breaks stay inside quotes.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "lineSep": "\n",
+               "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV folder replacing the previous one; text is written unchanged."""
-    (df.write.mode("overwrite").option("header", "true")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+    df.write.mode("overwrite").options(**CSV_OPTIONS, quoteAll="true").csv(path)
 
 
 def read_landed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a landed CSV folder with a fixed schema, text kept unchanged."""
-    return (spark.read.option("header", "true").option("ignoreLeadingWhiteSpace", "false")
-            .option("ignoreTrailingWhiteSpace", "false").schema(schema).csv(path))
+    return spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
 
 
 LANDED_PRICE_SCHEMA = ("obs_date DATE, area_id INT, commodity_id INT, avg_price INT, "

@@ -10,6 +10,7 @@ inside the warehouse folder, which the session already treats as shared.
 from __future__ import annotations
 
 import hashlib
+import os
 import posixpath
 import uuid
 
@@ -29,10 +30,10 @@ def warehouse_root(spark: SparkSession) -> str:
     root = _get(spark, WAREHOUSE_CONF) or _get(spark, "spark.sql.warehouse.dir")
     if root is None:
         raise RuntimeError("set spark.sql.warehouse.dir or pricestar.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
+    unset = "file:" + posixpath.join(os.getcwd(), "spark-warehouse")
+    if root.rstrip("/") == unset and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("executors do not share the default warehouse folder; set "
+                           "spark.sql.warehouse.dir or pricestar.warehouse.dir")
     return root.rstrip("/")
 
 

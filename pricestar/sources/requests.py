@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.operators.documents import REQUEST_KEY, judge_documents
-from pricestar.session import table_path
-from pricestar.sources.storage import input_namespace
+from pricestar.sources.storage import ParquetWarehouse, input_namespace
 from pricestar.sources.tables import read_table
 
 API_URL_CONF = "pricestar.api.url"
 API_PARALLELISM_CONF = "pricestar.api.parallelism"
 API_TIMEOUT_SECONDS = 30
+CATALOGS = ("provinces", "commodities")
 # Query parameter names of the price API: price level, commodity and day.
 API_PARAMS = {"level_id": "level_harga_id", "commodity_id": "komoditas_id",
               "period_date": "period_date"}
@@ -54,13 +54,13 @@ def request_dates(spark: SparkSession, input_dir: str) -> DataFrame:
     return out.select("request_id", "level_id", "commodity_id", "obs_day", "period_date")
 
 
-def http_transport(url: str) -> Transport:
-    """GET ``url`` with the request's parameters; errors are returned, not raised."""
+def http_transport(url: str, catalog_urls: dict[str, str] | None = None) -> Transport:
+    """GET ``url``, or a catalog's own address; errors are returned, not raised."""
 
-    def call(_: str, params: dict) -> tuple[int | None, str | None, str | None]:
+    def call(endpoint: str, params: dict) -> tuple[int | None, str | None, str | None]:
         query = urllib.parse.urlencode({API_PARAMS[k]: v for k, v in params.items()})
         try:
-            with urllib.request.urlopen(f"{url}?{query}", timeout=API_TIMEOUT_SECONDS) as resp:
+            with urllib.request.urlopen(f"{(catalog_urls or {}).get(endpoint, url)}?{query}", timeout=API_TIMEOUT_SECONDS) as resp:
                 return resp.status, resp.read().decode("utf-8", "replace"), None
         except urllib.error.HTTPError as exc:
             return exc.code, exc.read().decode("utf-8", "replace"), None
@@ -86,44 +86,76 @@ def fetch_documents(wanted: DataFrame, transport: Transport, parallelism: int =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for row in pdf.itertuples(index=False):
                 params = {"level_id": int(row.level_id), "commodity_id": int(row.commodity_id),
                           "period_date": row.period_date}
-                status, body, error = transport("price", params)
-                out.append((row.level_id, row.commodity_id, row.period_date,
-                            pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)), status, body,
-                            error))
-            yield pd.DataFrame(out, columns=["level_id", "commodity_id", "period_date",
-                                             "fetched_at", "http_status", "body", "error"])
+                # One response at a time, so a task never holds more than one body.
+                yield pd.DataFrame([(*row, *_answer(transport, "price", params))],
+                                   columns=[*pdf.columns, *RESPONSE])
 
     return keys.mapInPandas(run, FETCH_SCHEMA)
 
 
+RESPONSE = ("fetched_at", "http_status", "body", "error")
+
+
+def _answer(transport: Transport, endpoint: str, params: dict) -> tuple:
+    """Time, status, body and error of one call."""
+    return pd.Timestamp(_dt.datetime.now(_dt.timezone.utc)), *transport(endpoint, params)
+
+
+def fetch_catalogs(spark: SparkSession, transport: Transport) -> DataFrame:
+    """One fetch of each catalog, in the layout of ``catalog_documents``."""
+    rows = []
+    for catalog in CATALOGS:
+        fetched_at, status, body, _ = _answer(transport, catalog, {})
+        rows.append((catalog, fetched_at.to_pydatetime(), status, body))
+    fetched = spark.createDataFrame(rows, "catalog STRING, fetched_at TIMESTAMP, http_status INT, body STRING")
+    return fetched.withColumn("doc_id", F.abs(F.xxhash64("catalog", "fetched_at")))
+
+
+def session_transport(spark: SparkSession) -> Transport | None:
+    """Calls to the API whose address the session names; None without one."""
+    url = spark.conf.get(API_URL_CONF, None)
+    return http_transport(url, {c: spark.conf.get(f"pricestar.api.{c}.url", None) or f"{url}/{c}"
+                                for c in CATALOGS}) if url else None
+
+
+def fetch_parallelism(spark: SparkSession) -> int:
+    """Concurrent calls that the session allows."""
+    return int(spark.conf.get(API_PARALLELISM_CONF, "8"))
+
+
+def with_fetch_id(fetched: DataFrame) -> DataFrame:
+    """Responses with a ``doc_id`` derived from the request and the fetch time."""
+    return fetched.withColumn("doc_id", F.abs(F.xxhash64(*REQUEST_KEY, "fetched_at")))
+
+
+def unanswered(wanted: DataFrame, responses: DataFrame) -> DataFrame:
+    """Wanted requests without an accepted response."""
+    done = judge_documents(responses).where("accepted").select(*REQUEST_KEY)
+    return wanted.join(done, list(REQUEST_KEY), "left_anti")
+
+
 def api_backfill(spark: SparkSession, input_dir: str,
                  transport: Transport | None = None) -> DataFrame:
     """Fetch every requested day from the price API and store the raw responses.
 
     The endpoint comes from the session setting ``pricestar.api.url``; without it
     every request is stored as an error row.  Output columns: ``doc_id, level_id,
-    commodity_id, period_date, fetched_at, http_status, body, error``.  Responses are written to the
-    ``api_fetches`` table of the input's raw namespace first and the stored rows are returned, so nothing
-    downstream re-runs the calls.
+    commodity_id, period_date, fetched_at, http_status, body, error``.  Responses are
+    appended to the ``api_fetches`` table of the input's raw namespace, and the stored rows
+    are returned, so nothing downstream repeats the calls.  A rerun fetches only the
+    requests that have no accepted response yet.
     """
-    if transport is None:
-        url = spark.conf.get(API_URL_CONF, None)
-        transport = http_transport(url) if url else unconfigured_transport
-    parallelism = int(spark.conf.get(API_PARALLELISM_CONF, "8"))
+    transport = transport or session_transport(spark) or unconfigured_transport
+    wh = ParquetWarehouse(spark, input_namespace("raw", input_dir))
     wanted = expand_requests(read_table(spark, input_dir, "price_requests"))
-    fetched = fetch_documents(wanted, transport, parallelism)
-    # Stored like price_documents (plus the error text), so the document jobs can
-    # read the backfill directly; the id is derived from the request and fetch time.
-    doc_id = F.abs(F.xxhash64("level_id", "commodity_id", "period_date", "fetched_at"))
-    stored = fetched.select(doc_id.alias("doc_id"), "level_id", "commodity_id", "period_date",
-                            "fetched_at", "http_status", "body", "error")
-    path = table_path(spark, input_namespace("raw", input_dir), "api_fetches")
-    stored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if wh.exists("api_fetches"):
+        wanted = unanswered(wanted, wh.read("api_fetches"))
+    fetched = with_fetch_id(fetch_documents(wanted, transport, fetch_parallelism(spark)))
+    wh.write(fetched.select("doc_id", *REQUEST_KEY, *RESPONSE), "api_fetches", mode="append")
+    return wh.read("api_fetches")
 
 
 def resume_list(requests: DataFrame, documents: DataFrame) -> DataFrame:

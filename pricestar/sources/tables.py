@@ -6,6 +6,9 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Scans of at most this many splits are spread over the cores before parsing.
+FEW_SPLITS = 8
+
 RAW_TABLES = (
     "price_documents",
     "price_requests",
@@ -21,8 +24,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     Raw rows carry JSON bodies whose parsing dominates the work.  A small table
     stored as one file with one row group gives a single scan split, which would
     parse everything in one task; such a scan is spread over the cluster's cores
-    first.  Large inputs already have at least that many splits and are read as
-    they are.
+    first.  At most ``FEW_SPLITS`` splits are ever moved, whatever the cluster's size;
+    larger inputs are read as they are.
     """
     df = spark.read.parquet(table_location(input_dir, name))
     try:
@@ -30,7 +33,7 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) read as they are
         return df
-    if splits < cores:
+    if splits < cores and splits <= FEW_SPLITS:
         df = df.repartition(cores)
     return df
 

@@ -67,8 +67,8 @@ def test_incremental_load_keeps_keys_and_replaces_by_day(spark, warehouse, small
             assert dates[r.obs_date] == r.date_id
     before = _rows(out)
     incremental.load_documents(wh, spark.read.parquet(f"{small}/price_documents.parquet"))
-    assert _rows(wh.read("fact_daily_price").select(*incremental.STORED_FACT_COLUMNS)) == before
-    stored = wh.read("fact_daily_price").select(*incremental.STORED_FACT_COLUMNS)
+    stored = incremental.stored_fact(wh).select(*incremental.STORED_FACT_COLUMNS)
+    assert _rows(stored) == before
     docs = _rows(stored.where(F.col("source") == "document").drop("source", "date_id"))
     fact, _ = fact_with_dates(spark.read.parquet(f"{small}/price_documents.parquet"))
     assert docs == _rows(fact.select(*[c for c in FACT_COLUMNS if c != "date_id"], "obs_date"))
