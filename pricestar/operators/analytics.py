@@ -16,7 +16,7 @@ from pricestar.functions.labels import status_name
 from pricestar.operators.dimensions import area_catalog_frame
 from pricestar.operators.documents import (REQUEST_KEY, accepted_documents, current_documents,
                                            parse_documents, retail_documents)
-from pricestar.operators.fact import fact_with_dates
+from pricestar.operators.fact import fact_without_dates
 from pricestar.operators.flatten import national_struct, price_rows
 from pricestar.operators.prices import clean, retail_clean_frame
 from pricestar.session import checkpoint_root
@@ -39,13 +39,12 @@ def status_summary(fact: DataFrame) -> DataFrame:
 
 def status_summary_by_area(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count of daily prices per alert status and their mean price, per area."""
-    fact, _ = fact_with_dates(_docs(spark, input_dir))
-    return status_summary(fact)
+    return status_summary(fact_without_dates(_docs(spark, input_dir)))
 
 
 def monthly_summary(fact: DataFrame) -> DataFrame:
     """Rows, minimum, maximum and mean price per area, commodity and month."""
-    rows = fact.where(F.col("date_id").isNotNull() & F.col("avg_price").isNotNull())
+    rows = fact.where(F.col("obs_date").isNotNull() & F.col("avg_price").isNotNull())
     return rows.groupBy("area_level", "area_id", "commodity_id",
                         F.trunc("obs_date", "month").alias("month")).agg(
         F.count(F.lit(1)).alias("price_rows"), F.min("avg_price").alias("min_price"),
@@ -54,8 +53,7 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
 
 def monthly_price_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly price summary per area and commodity, all area levels."""
-    fact, _ = fact_with_dates(_docs(spark, input_dir))
-    return monthly_summary(fact)
+    return monthly_summary(fact_without_dates(_docs(spark, input_dir)))
 
 
 # ---------------------------------------------------------------- per document

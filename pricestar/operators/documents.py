@@ -196,7 +196,8 @@ def latest_from_judged(judged: DataFrame) -> DataFrame:
     )
 
 
-def current_documents(raw: DataFrame, level_id: int | None = None) -> DataFrame:
+def current_documents(raw: DataFrame, level_id: int | None = None,
+                      keep_body: bool = False) -> DataFrame:
     """Accepted documents that are the latest fetch of their request.
 
     One parse, then one shuffle by request key.  The winner per key is the first
@@ -205,16 +206,16 @@ def current_documents(raw: DataFrame, level_id: int | None = None) -> DataFrame:
     input partition before the shuffle (a partial group limit), so a request
     fetched very often never sends all its fetches to one task.  With
     ``level_id`` only that level is read (the filter reaches the Parquet scan).
-    Adds ``obs_day``, the request day.
+    Adds ``obs_day``, the request day, and with ``keep_body`` the raw ``body``.
     """
     if level_id is not None:
         raw = raw.where(F.col("level_id") == level_id)
-    parsed = parse_documents(raw)
+    parsed = parse_documents(raw, keep_body)
     first = Window.partitionBy(*REQUEST_KEY).orderBy(
         F.col("accepted").desc(), F.col("fetched_at").desc(), F.col("doc_id").desc())
     ranked = parsed.withColumn("_rn", F.row_number().over(first))
     current = ranked.where((F.col("_rn") == 1) & F.col("accepted"))
-    return current.select(*_META, "doc",
+    return current.select(*_META, *(["body"] if keep_body else []), "doc",
                           request_day(F.col("period_date")).alias("obs_day"))
 
 

@@ -35,6 +35,11 @@ def fact_with_dates(raw_docs: DataFrame, extra: tuple[str, ...] = ()) -> tuple[D
     return attach_keys(clean_rows, dates), dates
 
 
+def fact_without_dates(raw_docs: DataFrame) -> DataFrame:
+    """Fact rows with ``obs_date`` in place of the date key, so each body is parsed once."""
+    return retail_clean_frame(raw_docs).withColumn("status_id", status_id(F.col("status")))
+
+
 def fact_daily_price_frame(raw_docs: DataFrame) -> DataFrame:
     """The fact columns of the retail documents in ``raw_docs``."""
     fact, _ = fact_with_dates(raw_docs)

@@ -19,9 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.functions.labels import rule_status_id
-from pricestar.operators.dimensions import (dim_area_frame, dim_commodity_frame,
-                                            dim_status_frame)
-from pricestar.operators.fact import FACT_COLUMNS, NATURAL_KEY, fact_with_dates
+from pricestar.operators.dimensions import (area_catalog_frame, build_dim_date,
+                                            dim_commodity_frame, max_zone_count, rollup_areas,
+                                            status_from_legends)
+from pricestar.operators.documents import retail_documents
+from pricestar.operators.fact import FACT_COLUMNS, NATURAL_KEY, attach_keys, fact_with_dates
+from pricestar.operators.flatten import legend_rows, price_rows
+from pricestar.operators.prices import clean
+from pricestar.sources.storage import materialize
 from pricestar.sources.tables import read_table
 
 # Declared widths of the bounded text columns of the warehouse.
@@ -52,11 +57,24 @@ class Star:
                 "fact_daily_price": self.fact_daily_price}
 
 
+def star_from_documents(spark: SparkSession, docs: DataFrame, catalogs: DataFrame,
+                        fact_columns: tuple[str, ...] = FACT_COLUMNS) -> Star:
+    """The five tables from the current retail documents and the catalog fetches."""
+    clean_rows = clean(price_rows(docs, extra=("obs_day",)))
+    dates = build_dim_date(clean_rows)
+    fact = attach_keys(clean_rows, dates).select(*fact_columns)
+    areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
+    legends = legend_rows(docs, extra=("fetched_at",))
+    statuses = status_from_legends(spark, legends)
+    return Star(dates, dim_commodity_frame(catalogs), areas, statuses, fact)
+
+
 def build_star(spark: SparkSession, raw_docs: DataFrame, catalogs: DataFrame) -> Star:
-    """All five tables from raw price documents and catalog fetches."""
-    fact, dates = fact_with_dates(raw_docs)
-    return Star(dates, dim_commodity_frame(catalogs), dim_area_frame(catalogs, raw_docs),
-                dim_status_frame(spark, raw_docs), fact.select(*FACT_COLUMNS))
+    """All five tables from raw price documents and catalog fetches.
+
+    The current documents are parsed and stored once; every table derives from them.
+    """
+    return star_from_documents(spark, materialize(retail_documents(raw_docs)), catalogs)
 
 
 def read_star(spark: SparkSession, input_dir: str) -> Star:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from pricestar.functions.labels import UNKNOWN_STATUS
 from pricestar.operators.documents import retail_documents
-from pricestar.operators.quality import Star
-from pricestar.plans.star import star_from_documents
+from pricestar.operators.quality import Star, star_from_documents
 from pricestar.sources.storage import ParquetWarehouse, Scratch, input_namespace
 from pricestar.sources.tables import read_table
 

@@ -18,11 +18,11 @@ from pricestar.operators.dimensions import (area_catalog_frame, build_dim_date,
                                             rollup_areas, status_from_legends)
 from pricestar.operators.documents import (RETAIL_LEVEL, current_documents,
                                            latest_from_judged, parse_documents)
-from pricestar.operators.fact import FACT_COLUMNS, attach_keys
+from pricestar.operators.fact import FACT_COLUMNS
 from pricestar.operators.flatten import legend_rows, price_rows
 from pricestar.operators.prices import clean
 from pricestar.operators.quality import (Star, column_bounds_report, foreign_key_report,
-                                         primary_key_report)
+                                         primary_key_report, star_from_documents)
 from pricestar.session import JDBC_URL_CONF
 from pricestar.sources.extracts import scan_lines
 from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, Scratch,
@@ -68,18 +68,6 @@ def star_from_staged(spark: SparkSession, staged: DataFrame, catalogs: DataFrame
     return star_from_documents(spark, docs, catalogs)
 
 
-def star_from_documents(spark: SparkSession, docs: DataFrame, catalogs: DataFrame,
-                        fact_columns: tuple[str, ...] = FACT_COLUMNS) -> Star:
-    """The five tables from the current retail documents and the catalog fetches."""
-    clean_rows = clean(price_rows(docs, extra=("obs_day",)))
-    dates = build_dim_date(clean_rows)
-    fact = attach_keys(clean_rows, dates).select(*fact_columns)
-    areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
-    legends = legend_rows(docs, extra=("fetched_at",))
-    statuses = status_from_legends(spark, legends)
-    return Star(dates, dim_commodity_frame(catalogs), areas, statuses, fact)
-
-
 def write_checks(spark: SparkSession, star: Star, wh: ParquetWarehouse) -> None:
     """Store the three constraint reports before anything is loaded."""
     wh.write(primary_key_report(star), "check_primary_key")
@@ -243,20 +231,18 @@ def run_document_landing(spark: SparkSession, raw: DataFrame, catalogs: DataFram
                          wh: ParquetWarehouse) -> DataFrame:
     """Land prices, provinces, commodities and legends as four CSV folders.
 
-    The current retail documents are read and parsed once into a scratch table;
-    all four landings derive from it.
+    The current retail documents are read and parsed once and stored with their raw
+    bodies in the table ``documents``; all four landings derive from it.
     """
-    with Scratch(spark) as scratch:
-        docs = scratch.keep(current_documents(raw, RETAIL_LEVEL))
-        prices = materialize(price_rows(docs).select(*LANDING_COLUMNS))
-        areas = area_catalog_frame(catalogs).unionByName(rollup_areas(max_zone_count(docs)))
-        statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
-        write_csv(prices, wh.path("daily_prices"))
-        write_csv(areas.where(F.col("is_province") == "y").drop("is_province"),
-                  wh.path("provinces"))
-        write_csv(dim_commodity_frame(catalogs), wh.path("commodities"))
-        write_csv(statuses.orderBy("status_id").select("status_description").coalesce(1),
-                  wh.path("status_legends"))
+    wh.write(current_documents(raw, RETAIL_LEVEL, keep_body=True), "documents")
+    docs = wh.read("documents")
+    prices = price_rows(docs).select(*LANDING_COLUMNS)
+    statuses = status_from_legends(spark, legend_rows(docs, extra=("fetched_at",)))
+    write_csv(prices, wh.path("daily_prices"))
+    write_csv(area_catalog_frame(catalogs).drop("is_province"), wh.path("provinces"))
+    write_csv(dim_commodity_frame(catalogs), wh.path("commodities"))
+    write_csv(statuses.orderBy("status_id").select("status_description").coalesce(1),
+              wh.path("status_legends"))
     return prices
 
 

@@ -167,6 +167,9 @@ def test_landing_round_trips_through_csv(spark, warehouse, small):
                                           star.LANDED_PRICE_SCHEMA)) == _csv_rows(again)
     for name in ("provinces", "commodities", "status_legends"):
         assert os.path.isdir(wh.path(name))
+    raw = spark.read.parquet(f"{small}/price_documents.parquet").select("doc_id", "body")
+    kept = wh.read("documents").select("doc_id", "body")
+    assert kept.count() > 0 and kept.exceptAll(raw).count() == 0
 
 
 def test_partitioned_write_spreads_a_hot_day(spark):

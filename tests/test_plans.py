@@ -68,3 +68,13 @@ def test_backfill_is_the_only_python_step(spark, folder):
     wanted = requests.expand_requests(spark.read.parquet(f"{folder}/price_requests.parquet"))
     fetched = requests.fetch_documents(wanted, requests.unconfigured_transport, 2)
     assert "MapInPandas" in _plan(fetched)
+
+
+@pytest.mark.parametrize("query", [series.series_gaps, series.price_outliers, analytics.monthly_price_summary,
+                                   analytics.status_summary_by_area], ids=lambda q: q.__name__)
+def test_documents_are_read_once(spark, folder, query):
+    assert _plan(query(spark, folder)).count("FileScan parquet") == 1
+
+
+def test_checks_read_stored_documents(spark, folder):
+    assert "price_documents" not in _plan(quality.check_primary_key(spark, folder))
