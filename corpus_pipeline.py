@@ -41,9 +41,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, input_dir: str) -> D
 
 def tokens(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    model = sentencepiece_codec.read_model()
-    encoded = sentencepiece_codec.encode(docs.select("doc_id", "text"), model)
-    decoded = sentencepiece_codec.decode(encoded, model)
+    decoded = sentencepiece_codec.round_trip(docs.select("doc_id", "text"), sentencepiece_codec.read_model())
     return decoded.select("doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           (F.col("decoded_text") == F.coalesce("text", F.lit(""))).alias("round_trip"))
 

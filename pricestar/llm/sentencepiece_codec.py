@@ -121,6 +121,16 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     return _transform(encoded, model, [T.StructField("decoded_text", T.StringType())], make)
 
 
+def round_trip(documents: DataFrame, model: bytes) -> DataFrame:
+    """``documents`` with ``token_ids`` and the ``decoded_text`` made from them, in one pass."""
+    def make(table, rows):
+        packed = table.encode([text or "" for text in rows["text"].to_pylist()])
+        return [pa.array(packed, pa.binary()), pa.array(map(table.decode, packed), pa.string())]
+
+    return _transform(documents, model, [T.StructField("token_ids", T.BinaryType()),
+                                         T.StructField("decoded_text", T.StringType())], make)
+
+
 def token_digests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Token counts and digests of the ids and of the decoded text of every document."""
     def make(table, rows):

@@ -34,6 +34,13 @@ def odd(spark):
         spark.createDataFrame([(None, body[2], None, None, None), (None, None, None, None, None)], SCHEMA))
 
 
+def test_one_pass_equals_encoding_then_decoding(odd):
+    model = sentencepiece_codec.read_model()
+    one = sentencepiece_codec.round_trip(odd, model)
+    two = sentencepiece_codec.decode(sentencepiece_codec.encode(odd, model), model)
+    assert one.exceptAll(two.select(*one.columns)).count() == 0 and one.count() == odd.count()
+
+
 def _all_operators(documents):
     spark = documents.sparkSession
     items = spark.createDataFrame([(1, None), (2, "")], "item_id long, text string")
