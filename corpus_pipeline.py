@@ -21,8 +21,12 @@ def good_documents(spark: SparkSession, docs: DataFrame, input_dir: str) -> Data
 
 
 def uncommon_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    kept = line_dedup.drop_common_lines(docs.select(*COLUMNS))
+    """Documents without the lines that many of them share, which stay only where they occur first.
+
+    A document that loses all its text this way goes: every line of it stays elsewhere.
+    """
+    kept = (line_dedup.drop_common_lines(docs.select(*COLUMNS), keep_first=True)
+            .where(r"n_dropped = 0 or kept_text rlike '[^ \\t\\n\\x0B\\f\\r]'"))
     return (kept.withColumn("text", F.col("kept_text"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 

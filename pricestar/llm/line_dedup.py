@@ -8,6 +8,9 @@ then applied to the texts.
 A line's key is the line stripped of ASCII white space with A-Z lower-cased; lines with an
 empty key are always kept.  Null text counts as one empty line.  Rows that are equal in
 ``doc_id`` and text count as one document, and each of them is returned.
+
+With ``keep_first`` a common line stays where it occurs first, by ``doc_id`` and position, so
+no line leaves the corpus altogether.
 """
 
 from __future__ import annotations
@@ -53,17 +56,20 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.array(positions, np.int32))], schema=_LINE)
 
 
-def _common_lines(min_documents: int):
+def _common_lines(min_documents: int, keep_first: bool = False):
     """Stream sorted line hashes and return the places of lines in enough documents.
 
     A run of equal hashes is held back only until its ``min_documents``-th document shows,
     so memory stays bounded.  A partition's first and last run may go on in its neighbours:
     their held rows are returned with the hash and the run's document count, to be summed.
+    With ``keep_first`` the place that opens a run is not returned, except for such a run: there
+    the first of the places returned with the hash is the line's first occurrence.
     """
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []  # rows of the open run while it is below the limit
         run, last, documents, first_run = None, None, 0, True
+        opening, opened = None, []  # where the open run begins, and that row if the run may go on elsewhere
 
         def summary(open_end: bool) -> Iterator[pa.RecordBatch]:
             # What an unfinished run contributes: its count once, and the rows not yet decided.
@@ -73,7 +79,7 @@ def _common_lines(min_documents: int):
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32()),
                  pa.array([high]), pa.array([low]), pa.array([documents])], schema=_DROP)
-            for rows in held:
+            for rows in opened + held:
                 n = len(rows)
                 yield pa.RecordBatch.from_arrays(
                     [rows["doc_id"], rows["body"], rows["position"], pa.array([high] * n, pa.int64()),
@@ -90,7 +96,7 @@ def _common_lines(min_documents: int):
                 continue
             high, low = (batch[c].to_numpy() for c in ("high", "low"))
             doc = batch["doc_id"].fill_null(-(1 << 63)).to_numpy()
-            body = batch["body"].to_numpy()
+            body, position = (batch[c].to_numpy() for c in ("body", "position"))
             new_run = np.ones(len(batch), bool)
             new_run[1:] = (high[1:] != high[:-1]) | (low[1:] != low[:-1])
             new_doc = new_run.copy()
@@ -107,9 +113,15 @@ def _common_lines(min_documents: int):
                     if run is not None:
                         yield from summary(first_run)
                         first_run = False
-                    run, documents, held = key, 0, []
+                    run, documents, held, opened = key, 0, [], []
+                    if keep_first:
+                        opening = doc[a], body[a], position[a]
+                        if first_run or b == len(batch):
+                            opened = [batch.slice(a, 1)]
                 documents += fresh
                 last = (doc[b - 1], body[b - 1])
+                while keep_first and a < b and (doc[a], body[a], position[a]) == opening:
+                    a += 1  # equal rows are one document, so they keep the line together
                 if documents >= min_documents:
                     for rows in held:
                         yield decided(rows)
@@ -143,7 +155,8 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.withColumn("body", F.xxhash64("text"))
 
 
-def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
+                 keep_first: bool = False) -> DataFrame:
     """``doc_id, body, keep_bitmap`` for each document with a line in ``min_documents`` documents.
 
     The bitmap is zlib-compressed and has one bit per line, 1 to keep it; lines after its end
@@ -155,13 +168,16 @@ def keep_bitmaps(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> Da
     ordered = (lines.repartitionByRange("high", "low", "doc_id", "body")
                .sortWithinPartitions("high", "low", "doc_id", "body", "position"))
     places = ordered.mapInArrow(
-        _common_lines(min_documents),
+        _common_lines(min_documents, keep_first),
         "doc_id long, body long, position int, high long, low long, documents long")
     # Only a few rows at partition borders are undecided; the others keep a route of their own.
     route = Window.partitionBy(
         "high", "low", F.when(F.col("high").isNull(), F.xxhash64("doc_id", "body", "position")))
-    dropped = (places.withColumn("total", F.sum("documents").over(route))
-               .where("position is not null and (high is null or total >= %d)" % min_documents)
+    place = F.struct("doc_id", "body", "position")
+    first = F.min(F.when(F.col("position").isNotNull(), place)).over(route)
+    again = F.col("high").isNull() | (place != first) if keep_first else F.lit(True)
+    dropped = (places.withColumn("total", F.sum("documents").over(route)).withColumn("again", again)
+               .where("position is not null and again and (high is null or total >= %d)" % min_documents)
                .groupBy("doc_id", "body").agg(F.collect_set("position").alias("dropped")))
     return dropped.mapInArrow(_bitmaps, "doc_id long, body long, keep_bitmap binary")
 
@@ -202,9 +218,13 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     return joined.mapInArrow(apply, schema)
 
 
-def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``documents`` with the text that remains after every common line has gone."""
-    return apply_bitmaps(documents, keep_bitmaps(documents, min_documents))
+def drop_common_lines(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
+                      keep_first: bool = False) -> DataFrame:
+    """``documents`` with the text that remains after every common line has gone.
+
+    ``keep_first`` leaves each common line at its first occurrence.
+    """
+    return apply_bitmaps(documents, keep_bitmaps(documents, min_documents, keep_first))
 
 
 def common_line_digests(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pricestar.llm import (boosted_trees, decontamination, fingerprints, html_extraction, language_id,
                            line_dedup, ngram_join, quality, quotations, sentencepiece_codec, toxicity)
 
@@ -83,6 +84,39 @@ def test_common_lines_go_and_others_stay(spark):
         assert row.n_dropped == row.n_lines - len(want)
 
 
+def test_first_occurrence_of_a_common_line_can_stay(spark):
+    draw = random.Random(6)
+    texts = ["\n".join(draw.choices([*WORDS[:8], "", " ka "], k=draw.randrange(1, 9))) for _ in range(60)]
+    seen = Counter(k for text in texts for k in {x.strip() for x in text.split("\n")})
+    met, want = set(), []
+    for text in texts:
+        kept = []
+        for line in text.split("\n"):
+            key = line.strip()
+            if not key or seen[key] < 20 or key not in met:
+                kept.append(line)
+            met.add(key)
+        want.append("\n".join(kept))
+    documents = _documents(spark, texts)
+    # Rows that are equal count as one document and keep the line together.
+    twice = documents.union(documents)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    for merged in ("true", "false"):  # without merging, the lines' places lie in several partitions
+        spark.conf.set(coalesce, merged)
+        got = line_dedup.drop_common_lines(twice, 20, keep_first=True).collect()
+        spark.conf.unset(coalesce)
+        assert sorted((r.doc_id, r.kept_text) for r in got) == sorted([*enumerate(want)] * 2)
+
+
+def test_one_of_many_copies_stays_whole(spark):
+    copies = _documents(spark, ["One line.\nAnother line."] * 30 + ["Something else.", ""])
+    documents = copies.withColumn("source", F.lit("web")).withColumn("n_chars", F.length("text").cast("long"))
+    kept = corpus_pipeline.uncommon_lines(spark, documents, "")
+    got = corpus_pipeline.one_of_each_group(spark, kept, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [
+        (0, "One line.\nAnother line."), (30, "Something else."), (31, "")]
+
+
 def test_similar_groups_match_all_pairs(spark):
     draw = random.Random(9)
     texts = []
