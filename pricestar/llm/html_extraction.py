@@ -2,7 +2,8 @@
 
 A page is cut into blocks at block-level tags.  Each block is described by its own and its
 neighbours' word counts and link densities and by the kind of element around it; a decision
-tree trained on ``LABELLED_BLOCKS`` keeps the blocks of the article.  Scripts, styles, forms'
+tree trained on ``LABELLED_BLOCKS`` keeps the blocks of the article.  What surrounds the article
+or the whole page is never taken for a menu or the like, whatever its names say.  Scripts, styles, forms'
 controls, comments and the head never become text.  Null html is an empty page.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -30,6 +32,11 @@ SIDE_WORDS = re.compile(
     r"contentinfo|cookies?|disclaimer|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
     r"popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
 MAIN_TAGS = frozenset(("article", "main"))
+PAGE_TAGS = frozenset(("html", "body"))
+#: A side element inside others is this many times less likely, per element, to hold the article.
+SIDE_ODDS = 4
+#: Share of the words that an element holds if it surrounds a page that marks no article.
+PAGE_SHARE = 0.8
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -111,18 +118,38 @@ def decide(tree, values: tuple) -> bool:
     return bool(tree)
 
 
+def _surrounding(found: list[tuple], elements: list[tuple[str, tuple]]) -> set[int]:
+    """Elements that look like side elements but hold the article or the whole page.
+
+    ``found`` has each block's words, side elements and innermost article or main element;
+    ``elements`` has each element's tag and the side elements from the outermost to itself.
+    """
+    marked = Counter()
+    held = Counter()
+    for words, sides, main in found:
+        held.update(dict.fromkeys(sides, words))
+        if main is not None:
+            marked[main] += words
+    if marked:
+        article = max(marked, key=lambda e: (marked[e] / SIDE_ODDS ** len(elements[e][1]), -e))
+        return set(elements[article][1])
+    return {e for e, words in held.items() if words >= PAGE_SHARE * sum(w for w, _, _ in found)
+            and (elements[e][0] == "form" or elements[e][0] not in SIDE_TAGS)}
+
+
 def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
     """``(text, words, linked words, in side element, in main element)`` of every block."""
     found, parts, linked = [], [], 0
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, side, main
-    side = main = links = 0
+    elements: list[tuple[str, tuple]] = []  # tag, side elements from the outermost to this one
+    open_tags: list[tuple[str, tuple, int | None]] = []  # tag, side elements, innermost main element
+    links = 0
 
     def close():
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split()) if parts else ""
         if text:
             words = text.count(" ") + 1
-            found.append((text, words, min(linked, words), side > 0, main > 0))
+            found.append((text, words, min(linked, words), *(open_tags[-1][1:] if open_tags else ((), None))))
         parts.clear()
         linked = 0
 
@@ -151,25 +178,27 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if token[2]:
             # An end tag closes the nearest open element of its name and all inside it.
             if any(tag == name for name, _, _ in open_tags):
-                while True:
-                    name, was_side, was_main = open_tags.pop()
-                    side -= was_side
-                    main -= was_main
-                    if name == tag:
-                        break
+                while open_tags.pop()[0] != tag:
+                    pass
             links = 0
             continue
         if tag == "p" and open_tags and open_tags[-1][0] == "p":  # its end tag was left out
-            side -= open_tags.pop()[1]
+            open_tags.pop()
+        sides, main = open_tags[-1][1:] if open_tags else ((), None)
         marks = " ".join(m.strip("\"'") for m in _MARKS.findall(token[4] or ""))
         is_side = tag in SIDE_TAGS or bool(marks and SIDE_WORDS.search(marks))
-        if tag == "header" and main:
-            is_side = False  # the article's own heading
-        open_tags.append((tag, is_side, tag in MAIN_TAGS))
-        side += is_side
-        main += tag in MAIN_TAGS
+        if tag in PAGE_TAGS or tag == "header" and main is not None:
+            is_side = False  # the page itself, or the article's own heading
+        if is_side:
+            sides = (*sides, len(elements))
+        if tag in MAIN_TAGS:
+            main = len(elements)
+        elements.append((tag, sides))
+        open_tags.append((tag, sides, main))
     close()
-    return found
+    around = _surrounding([block[1:2] + block[3:] for block in found], elements)
+    return [(text, words, linked, not around.issuperset(sides), main is not None)
+            for text, words, linked, sides, main in found]
 
 
 def main_text(page: str | None) -> str:

@@ -214,6 +214,16 @@ def test_article_text_without_its_surroundings():
     assert html_extraction.main_text(None) == ""
 
 
+def test_what_surrounds_the_article_is_no_side_element():
+    article = "<article class='post tag-social'><h1>Head</h1><p>One two three.</p></article>"
+    comments = "<div class='comments'><article><p>First!</p></article></div>"
+    for page in ("<body class='single has-sidebar'>%s%s</body>", "<form><nav>Home</nav>%s%s</form>",
+                 "<main class='with-sidebar'><div class='has-sidebar'>%s</div>%s</main>"):
+        assert html_extraction.main_text(page % (article, comments)) == "Head\nOne two three."
+    text = "word " * 40 + "end."
+    assert html_extraction.main_text(f"<form><nav>Home</nav><div><p>{text}</p></div></form>") == text
+
+
 def test_quotes_link_to_the_message_they_come_from(spark):
     # Mail made up for the test.
     rows = [(1, 0, "a", "Shall we meet?"), (1, 1, "b", "> shall  we meet?\nYes, at noon."),
