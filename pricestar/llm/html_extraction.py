@@ -171,9 +171,11 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if tag not in BLOCK_TAGS:
             continue
         close()
+        if open_tags and open_tags[-1][0] == "p" and (tag == "p" or not token[2]):
+            open_tags.pop()  # the next block ends a paragraph, with or without its end tag
         if tag in VOID_TAGS or tag == "p":
             links = 0
-            if tag in VOID_TAGS or not _MARKS.search(token[4] or ""):
+            if tag in VOID_TAGS or token[2] or not _MARKS.search(token[4] or ""):
                 continue
         if token[2]:
             # An end tag closes the nearest open element of its name and all inside it.
@@ -182,8 +184,6 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
                     pass
             links = 0
             continue
-        if tag == "p" and open_tags and open_tags[-1][0] == "p":  # its end tag was left out
-            open_tags.pop()
         sides, main = open_tags[-1][1:] if open_tags else ((), None)
         marks = " ".join(m.strip("\"'") for m in _MARKS.findall(token[4] or ""))
         is_side = tag in SIDE_TAGS or bool(marks and SIDE_WORDS.search(marks))

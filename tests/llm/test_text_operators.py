@@ -224,6 +224,12 @@ def test_what_surrounds_the_article_is_no_side_element():
     assert html_extraction.main_text(f"<form><nav>Home</nav><div><p>{text}</p></div></form>") == text
 
 
+def test_a_marked_paragraph_ends_before_the_next_block():
+    page = """<article><p class="ad">Buy</p><p>One.</p><p class="ad">Buy<p>Two.<p class="ad">Buy
+      <div>Three.</div><p class="ad">Buy<hr>Four.<p>Five.</article>"""
+    assert html_extraction.main_text(page) == "One.\nTwo.\nThree.\nFour.\nFive."
+
+
 def test_quotes_link_to_the_message_they_come_from(spark):
     # Mail made up for the test.
     rows = [(1, 0, "a", "Shall we meet?"), (1, 1, "b", "> shall  we meet?\nYes, at noon."),
