@@ -57,12 +57,16 @@ LABELLED_BLOCKS = (
     (1, 0.0, 60, 0.0, 80, 0.0, 0, 1, 1), (3, 0.0, 5, 0.0, 2, 0.0, 0, 1, 1),
     (25, 0.3, 60, 0.0, 30, 0.0, 0, 1, 1), (4, 1.0, 50, 0.0, 40, 0.1, 0, 1, 1),
     (14, 0.0, 70, 0.0, 12, 0.1, 0, 1, 1), (6, 0.0, 1, 1.0, 20, 0.0, 0, 1, 1),
-    # the same sizes and links that give away a menu or a stray line elsewhere
-    (2, 1.0, 1, 1.0, 3, 1.0, 0, 1, 1), (4, 0.0, 2, 1.0, 3, 1.0, 0, 1, 1),
-    (30, 0.8, 10, 0.9, 5, 1.0, 0, 1, 1), (3, 1.0, 50, 0.0, 2, 1.0, 0, 1, 1),
-    (12, 0.9, 60, 0.0, 40, 0.0, 0, 1, 1), (5, 0.6, 4, 0.8, 6, 0.5, 0, 1, 1),
+    # a linked heading or source, and lines beside links, which are text here but not elsewhere
+    (4, 0.0, 2, 1.0, 3, 1.0, 0, 1, 1), (12, 0.9, 60, 0.0, 40, 0.0, 0, 1, 1),
+    (6, 1.0, 0, 0.0, 50, 0.0, 0, 1, 1), (5, 1.0, 70, 0.0, 0, 0.0, 0, 1, 1),
     (30, 0.0, 5, 0.2, 60, 0.0, 0, 1, 1), (6, 0.0, 90, 0.0, 4, 1.0, 0, 1, 1),
-    (3, 1.0, 3, 1.0, 3, 1.0, 0, 1, 1), (70, 0.1, 80, 0.0, 0, 0.0, 0, 1, 1),
+    (40, 0.1, 3, 1.0, 50, 0.0, 0, 1, 1), (70, 0.1, 80, 0.0, 0, 0.0, 0, 1, 1),
+    # lists of links inside the article: their first, middle and last lines
+    (3, 1.0, 50, 0.0, 2, 1.0, 0, 1, 0), (4, 1.0, 0, 0.0, 3, 1.0, 0, 1, 0),
+    (2, 1.0, 1, 1.0, 3, 1.0, 0, 1, 0), (3, 1.0, 3, 1.0, 3, 1.0, 0, 1, 0),
+    (30, 0.8, 10, 0.9, 5, 1.0, 0, 1, 0), (5, 0.6, 4, 0.8, 6, 0.5, 0, 1, 0),
+    (3, 1.0, 2, 1.0, 40, 0.0, 0, 1, 0), (4, 1.0, 3, 1.0, 0, 0.0, 0, 1, 0),
     # menus, notices, adverts, forms, comments and footers, inside and outside the article
     (1, 1.0, 0, 0.0, 1, 1.0, 1, -1, 0), (1, 1.0, 1, 1.0, 12, 0.0, 1, -1, 0),
     (9, 0.0, 1, 1.0, 12, 0.0, 1, -1, 0), (40, 0.0, 2, 1.0, 60, 0.0, 1, -1, 0),
@@ -205,13 +209,19 @@ def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line."""
     found = text_blocks(page or "")
     has_main = any(block[4] for block in found)
-    edge = (0, 0.0)
-    sizes = [edge, *((words, linked / words) for _, words, linked, _, _ in found), edge]
-    tree = block_tree()
-    return "\n".join(
-        block[0] for i, block in enumerate(found)
-        if decide(tree, (*sizes[i + 1], *sizes[i], *sizes[i + 2], block[3],
-                         INSIDE if block[4] else OUTSIDE if has_main else UNMARKED)))
+    tree, kept = block_tree(), []
+
+    def size(i: int, beside: tuple) -> tuple[int, float]:
+        # A menu next to the article says nothing about the article's first and last block.
+        if not 0 <= i < len(found) or beside[4] and found[i][3:] != beside[3:]:
+            return 0, 0.0
+        return found[i][1], found[i][2] / found[i][1]
+
+    for i, block in enumerate(found):
+        place = INSIDE if block[4] else OUTSIDE if has_main else UNMARKED
+        if decide(tree, (*size(i, block), *size(i - 1, block), *size(i + 1, block), block[3], place)):
+            kept.append(block[0])
+    return "\n".join(kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -230,6 +230,13 @@ def test_a_marked_paragraph_ends_before_the_next_block():
     assert html_extraction.main_text(page) == "One.\nTwo.\nThree.\nFour.\nFive."
 
 
+def test_lists_of_links_inside_an_article_go():
+    page = """<nav><a href=a>Home</a></nav><article><h1><a href=b>Head</a></h1><p>One two three.</p>
+      <ul><li><a href=c>More</a><li><a href=d>And more</a><li><a href=e>Most</a></ul><p>Four five.</p>
+      <p><a href=f>The source</a></p></article><footer><a href=g>Legal</a></footer>"""
+    assert html_extraction.main_text(page) == "Head\nOne two three.\nFour five.\nThe source"
+
+
 def test_quotes_link_to_the_message_they_come_from(spark):
     # Mail made up for the test.
     rows = [(1, 0, "a", "Shall we meet?"), (1, 1, "b", "> shall  we meet?\nYes, at noon."),
