@@ -1,9 +1,10 @@
 """Linking quoted passages to the messages they come from.
 
 A line's quote level is the number of ``>`` marks it begins with.  Neighbouring lines of one
-level form a passage, which is normalised (white space, case of A-Z) and hashed.  A quoted
-passage is joined to the first message of its conversation that wrote it unquoted; the
-nearest such message is the one replied to.  Replies then follow what they answer, without
+level form a passage.  The passage, its paragraphs and its lines are normalised (white space,
+case of A-Z) and hashed, so a quote may be a part of a message or be wrapped anew.  Each such
+piece of a quote is joined to the first message of its conversation that wrote it unquoted;
+the nearest such message is the one replied to.  Replies then follow what they answer, without
 the quotes.  Only built-in DataFrame functions are used.
 
 Rows are messages ``conv_id, turn, role, text``.  Null text counts as empty, a message with a
@@ -43,9 +44,17 @@ def _passages(lines: Column) -> Column:
     return F.aggregate(lines, empty, add)
 
 
-def _normal(text: Column) -> Column:
-    folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.trim(F.regexp_replace(folded, r"\s+", " "))
+def _folded(text: Column) -> Column:
+    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def _pieces(folded: Column) -> Column:
+    """Normalised distinct texts: the whole passage first, then its paragraphs and lines."""
+    none = F.array().cast("array<string>")
+    paragraphs = F.when(folded.rlike(r"\n\s*\n"), F.split(folded, r"\n\s*\n")).otherwise(none)
+    parts = F.when(F.contains(folded, F.lit("\n")), F.concat(F.array(folded), paragraphs, F.split(folded, "\n")))
+    normal = F.transform(parts.otherwise(F.array(folded)), lambda t: F.trim(F.regexp_replace(t, r"\s+", " ")))
+    return F.array_distinct(F.filter(normal, lambda t: t != ""))
 
 
 def link_quotations(messages: DataFrame) -> DataFrame:
@@ -60,16 +69,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     parts = saved(rows.select(
         "conv_id", "turn", "role",
         F.trim(F.array_join(F.transform(own, lambda p: p["text"]), "\n"), F.lit("\n ")).alias("text"),
-        F.filter(F.transform("passages", lambda p: F.struct(
-            (p["level"] > 0).alias("quoted"), F.xxhash64(_normal(p["text"])).alias("passage"),
-            F.length(_normal(p["text"])).alias("size"))), lambda p: p["size"] > 0).alias("hashes")))
+        F.transform(F.transform("passages", lambda p: F.struct(p["level"], _folded(p["text"]).alias("text"))),
+                    lambda p: F.struct((p["level"] > 0).alias("quoted"), F.transform(
+                        _pieces(p["text"]), lambda t: F.xxhash64(t)).alias("pieces"))).alias("hashes")))
     known = parts.where("conv_id is not null and turn is not null")
-    passages = known.select("conv_id", "turn", F.inline("hashes"))
-    # One row per passage and conversation, however many messages repeat it.
-    original = (passages.where("not quoted").groupBy("conv_id", "passage").agg(F.min("turn").alias("source")))
-    quoted = passages.where("quoted").groupBy("conv_id", "turn", "passage").agg(F.count("*").alias("uses"))
-    answers = (quoted.join(original, ["conv_id", "passage"], "left")
+    pieces = (known.select("conv_id", "turn", F.inline("hashes"))
+              .select("conv_id", "turn", "quoted", F.get("pieces", F.lit(0)).alias("passage"),
+                      F.explode("pieces").alias("piece")))
+    # One row per piece and conversation, however many messages repeat it.
+    original = pieces.where("not quoted").groupBy("conv_id", "piece").agg(F.min("turn").alias("source"))
+    quoted = pieces.where("quoted").groupBy("conv_id", "turn", "passage", "piece").agg(F.count("*").alias("uses"))
+    answers = (quoted.join(original, ["conv_id", "piece"], "left")
                .withColumn("source", F.when(F.col("source") < F.col("turn"), F.col("source")))
+               .groupBy("conv_id", "turn", "passage").agg(F.max("source").alias("source"), F.max("uses").alias("uses"))
                .groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"),
                                                F.sum("uses").alias("quoted_passages"),
                                                F.sum(F.when(F.col("source").isNotNull(), F.col("uses")))

@@ -249,6 +249,17 @@ def test_quotes_link_to_the_message_they_come_from(spark):
     assert quotations.reply_ordered(messages).count() == len(rows)
 
 
+def test_quoted_parts_link_to_their_message(spark):
+    # Mail made up for the test.
+    rows = [(1, 0, "a", "Hello,\nShall we meet?\n\nBring the long\nlist of names."),
+            (1, 1, "b", "> Shall we meet?\nYes.\n> Bring the\n> long list of names.\nI will."),
+            (1, 2, "a", "> I will.\nGood."), (1, 3, "b", "> Hello,\n> Never said\nWhat?")]
+    messages = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = quotations.link_quotations(messages).orderBy("turn").collect()
+    assert [(r.text, r.reply_to, r.depth, r.quoted_passages, r.linked_passages) for r in got] == [
+        (rows[0][3], None, 0, 0, 0), ("Yes.\nI will.", 0, 1, 2, 2), ("Good.", 1, 2, 1, 1), ("What?", 0, 1, 1, 1)]
+
+
 def test_classifiers_tell_held_out_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
