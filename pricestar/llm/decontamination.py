@@ -1,20 +1,20 @@
-"""Finding benchmark items inside documents, also when they were lightly edited.
-
-The CGK walk embeds a sequence of words so that few edits become few differing places: at
-every step it writes the current word and moves on or stays, as a random bit of that word and
-step says.  Bit sampling hashes some steps of the embedding; several independent walks, each
-with its own sample, make one table each.  Windows of every document are looked up in the
-tables of the benchmark's items, and each candidate is verified by its exact edit distance.
-
-Words are runs of letters and digits in lower case, so punctuation and case do not hide an
-item.  Windows begin at the items' rarer words; every item gives several such beginnings.
-Items of fewer than ``MIN_WORDS`` words are not searched for: they occur by chance.  Null
-texts and items hold no words.  Rows are judged one by one, so repeated rows repeat.
+"""Finding benchmark items inside documents, also when their letters were edited.
+
+Every run of ``SEED`` bytes of a document is looked up among those of the items.  Where a
+document holds an item, the runs that no edit touched lie at about the same distance from
+the item's start, so places where enough of them agree are candidates.  Each candidate is
+verified by its exact edit distance.  How many must agree follows from the edit limit; a run
+that several items share counts less, for the item's own length as well as for what agrees.
+
+Texts are compared as runs of letters and digits in lower case with one space between them,
+so punctuation and case do not hide an item.  Items of fewer than ``MIN_WORDS`` words are not
+searched for: they occur by chance.  Null texts and items hold no words.  Rows are judged one
+by one, so repeated rows repeat.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,20 +23,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from pricestar.llm.arrow_text import blocks, hash_spans, mix, spans
+from pricestar.llm.arrow_text import blocks
 from pricestar.llm.tables import read
 
 MIN_WORDS = 5
 #: Share of an item's characters that may be edited.
 MAX_EDITS = 0.2
-#: Independent walks, and sampled steps in each key.
-WALKS, SAMPLED = 8, 5
-#: Words of an item that a window keeps at least, if the item has them.
-LEAST_WINDOW = 8
-#: Share of an item's distinct words that a candidate must hold before edits are counted.
-COMMON_WORDS = 0.5
-#: Places in each item where windows begin.
-BEGINNINGS = 5
+#: Bytes of a run that is looked up; one machine word.
+SEED = 8
+#: Runs that must agree, as a share of those that edits at the limit leave on average.
+AGREEING = 0.3
+#: Bytes by which the places of agreeing runs may differ inside one band.
+BAND = 32
 #: Bytes of items whose tables are shared with the tasks at once; more items take more passes.
 SHARED_BYTES = 16 << 20
 
@@ -44,35 +42,24 @@ _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 
 
-def words_of(column: pa.Array) -> Iterator[tuple]:
-    """``(first row, data, starts, ends, row offsets, hashes)`` of the words of some texts."""
+def normal_texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(first row, bytes, row offsets)`` of texts as words with one space after each."""
     for first, _, data, offsets in blocks(pc.utf8_lower(column.fill_null(""))):
-        starts, ends, rows = spans(_WORD[data], offsets)
-        yield first, data, starts, ends, rows, hash_spans(data, starts, ends)
+        inside = _WORD[data]
+        kept = inside.copy()
+        kept[1:] |= inside[:-1]
+        places = np.append(0, np.cumsum(kept))
+        yield first, np.where(inside, data, np.uint8(32))[kept], places[offsets]
 
 
-def embed(words: np.ndarray, begins: np.ndarray, steps: int, walk: int) -> np.ndarray:
-    """The first ``steps`` places of the walk from each beginning; 0 after the last word."""
-    out = np.zeros((steps, len(begins)), np.uint64)
-    padded = np.append(words, np.uint64(0))
-    place = begins.copy()
-    for step in range(steps):
-        out[step] = padded[place]
-        bit = (mix(out[step] + np.uint64(1_000_003 * walk + step)) >> np.uint64(17)) & np.uint64(1)
-        place = np.minimum(place + bit.astype(np.int64), len(words))
-    return out
+def seeds(data: np.ndarray) -> np.ndarray:
+    """The ``SEED`` bytes from each place on, as one number."""
+    count = max(len(data) - SEED + 1, 0)
+    return np.ndarray((count,), "<u8", np.ascontiguousarray(data), strides=(1,)) if count else np.zeros(0, "<u8")
 
 
-def sampled_steps(size: int, walk: int) -> np.ndarray:
-    """Which steps a key of this window size takes; a walk of ``size`` steps stays inside it."""
-    return np.sort(np.random.default_rng([size, walk]).choice(size, min(size, SAMPLED), replace=False))
-
-
-def window_keys(embedded: np.ndarray, size: int, walk: int) -> np.ndarray:
-    key = np.full(embedded.shape[1], np.uint64(size * 64 + walk))
-    for step in sampled_steps(size, walk):
-        key = mix(key * np.uint64(0x100000001B3) + embedded[step])
-    return key
+def slots(values: np.ndarray) -> np.ndarray:
+    return (values * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 22)
 
 
 def edit_distance(item: str, text: str) -> tuple[int, int]:
@@ -106,85 +93,74 @@ class ItemTables:
 
     ids: list
     texts: list[str]
+    max_edits: float = MAX_EDITS
 
     def __post_init__(self):
-        self.texts, item_words = list(self.texts), []
-        for _, data, starts, ends, rows, hashes in words_of(pa.array(self.texts, pa.string())):
-            raw = data.tobytes()
-            spelled = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
-            item_words += [(spelled[a:b], hashes[a:b]) for a, b in zip(rows[:-1], rows[1:])]
-        self.spelled = [" ".join(words) for words, _ in item_words]
-        self.lengths = [len(words) for words, _ in item_words]
-        self.distinct = [frozenset(hashes.tolist()) for _, hashes in item_words]
-        uses = Counter(w for _, hashes in item_words for w in set(hashes.tolist()))
-        all_words = np.concatenate([np.zeros(0, np.uint64), *(hashes for _, hashes in item_words)])
-        windows = defaultdict(list)  # window size -> place among all words, item, words before
-        first = 0
-        for item, (words, hashes) in enumerate(item_words):
-            if len(words) >= MIN_WORDS:
-                last = max(len(words) - LEAST_WINDOW, 0)
-                rare = sorted(range(last + 1), key=lambda i: (uses[int(hashes[i])], -len(words[i]), i))
-                for begin in rare[:BEGINNINGS]:
-                    size = 2 ** ((len(words) - begin).bit_length() - 1)
-                    windows[size].append((first + begin, item, begin))
-            first += len(words)
-        self.sizes = sorted(windows)
-        found = defaultdict(set)
-        for size, places in windows.items():
-            begins = np.array([begin for begin, _, _ in places])
-            for walk in range(WALKS):
-                keys = window_keys(embed(all_words, begins, size, walk), size, walk)
-                for key, (_, item, before) in zip(keys.tolist(), places):
-                    found[key].add((item, before))
-        self.keys = np.array(sorted(found), np.uint64)
-        self.found = [sorted(found[int(key)]) for key in self.keys]
-        self.begin_words = np.array(sorted({int(all_words[begin]) for places in windows.values()
-                                            for begin, _, _ in places}), np.uint64)
-        self.maybe = np.zeros(1 << 20, bool)  # quick test before the exact one
-        self.maybe[self.begin_words & np.uint64((1 << 20) - 1)] = True
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(word, item, words of the item before it)`` for windows that share a key."""
-        if not len(self.keys) or not len(words):
+        self.spelled, values, items, places = [], [np.zeros(0, "<u8")], [], []
+        for _, data, rows in normal_texts(pa.array(self.texts, pa.string())):
+            for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
+                text = data[a:b].tobytes().decode().strip()
+                if text.count(" ") + 1 >= MIN_WORDS:
+                    own = seeds(np.frombuffer(text.encode(), np.uint8))
+                    values.append(own)
+                    items.append(np.full(len(own), len(self.spelled)))
+                    places.append(np.arange(len(own)))
+                self.spelled.append(text)
+        values = np.concatenate(values)
+        order = np.argsort(values, kind="stable")
+        self.items, self.places = (np.concatenate([np.zeros(0, np.int64), *x])[order] for x in (items, places))
+        self.values, self.begins, self.counts = np.unique(values[order], return_index=True, return_counts=True)
+        self.maybe = np.zeros(1 << 22, bool)  # quick test before the exact one
+        self.maybe[slots(self.values)] = True
+        self.sizes = np.array([len(text.encode()) for text in self.spelled], np.int64)
+        self.weights = 1 / self.counts
+        whole = np.bincount(self.items, np.repeat(self.weights, self.counts), len(self.spelled))
+        self.needed = AGREEING * (1 - self.max_edits) ** SEED * whole
+
+    def candidates(self, data: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(row, item, place)``: where an item may begin, give or take a band."""
+        found = seeds(data)
+        at = np.flatnonzero(self.maybe[slots(found)]) if len(self.values) else np.zeros(0, np.int64)
+        slot = np.minimum(np.searchsorted(self.values, found[at]), len(self.values) - 1)
+        same = self.values[slot] == found[at] if len(at) else np.zeros(0, bool)
+        at, slot = at[same], slot[same]
+        if not len(at):
             return
-        begins = np.flatnonzero(self.maybe[words & np.uint64((1 << 20) - 1)])
-        slot = np.minimum(np.searchsorted(self.begin_words, words[begins]), len(self.begin_words) - 1)
-        begins = begins[self.begin_words[slot] == words[begins]]
-        seen = set()
-        for walk in range(WALKS):
-            embedded = embed(words, begins, max(self.sizes), walk)
-            for size in self.sizes:
-                keys = window_keys(embedded, size, walk)
-                slot = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                for hit in np.flatnonzero(self.keys[slot] == keys).tolist():
-                    seen.update((int(begins[hit]), *entry) for entry in self.found[slot[hit]])
-        yield from sorted(seen)
-
-    def leaks(self, column: pa.Array, max_edits: float) -> Iterator[tuple[int, int, int]]:
+        # Every place with every item that has its run.
+        uses = self.counts[slot]
+        entry = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses - self.begins[slot], uses)
+        item = self.items[entry]
+        start = np.repeat(at, uses) - self.places[entry]
+        row = np.repeat(np.searchsorted(rows, at, side="right") - 1, uses)
+        bands = (len(data) + int(self.sizes.max())) // BAND + 3
+        band = (start + int(self.sizes.max())) // BAND
+        keys, which = np.unique((item * len(rows) + row) * bands + band, return_inverse=True)
+        agreeing = np.bincount(which, np.repeat(self.weights[slot], uses))
+        # Runs on both sides of a border between bands count together.
+        both = agreeing.copy()
+        beside = keys[1:] == keys[:-1] + 1
+        both[:-1] += np.where(beside, agreeing[1:], 0)
+        own = keys // bands
+        good = both >= self.needed[own // len(rows)] * (1 - 1e-9)
+        # Of neighbouring bands the best one is enough, as its check reaches into the others.
+        good[1:] &= ~(beside & (both[:-1] >= both[1:]))
+        good[:-1] &= ~(beside & (both[1:] > both[:-1]))
+        for key, pair in zip(keys[good].tolist(), own[good].tolist()):
+            yield pair % len(rows), pair // len(rows), (key % bands + 1) * BAND - int(self.sizes.max())
+
+    def leaks(self, column: pa.Array) -> Iterator[tuple[int, int, int]]:
         """``(row, item, edits)`` for each item that a text holds, with its fewest edits."""
-        for first, data, starts, ends, rows, words in words_of(column):
+        for first, data, rows in normal_texts(column):
             best: dict[tuple[int, int], int] = {}
-            tried = set()
-            found = list(self.candidates(words))
-            owners = np.searchsorted(rows, [word for word, _, _ in found], side="right") - 1
-            for (word, item, before), row in zip(found, owners.tolist()):
-                # Candidates of one copy point to about the same place; one check serves them.
-                place = (row, item, (word - before) // 8)
-                if best.get((row, item)) == 0 or place in tried:
-                    continue
-                tried.add(place)
-                length, wanted = self.lengths[item], self.distinct[item]
-                slack = 8 + length // 3
-                a = max(int(rows[row]), word - before - slack)
-                b = min(int(rows[row + 1]), word - before + length + slack)
-                if len(wanted.intersection(words[a:b].tolist())) < COMMON_WORDS * len(wanted):
+            for row, item, place in self.candidates(data, rows):
+                if best.get((row, item)) == 0:
                     continue
                 text = self.spelled[item]
-                allowed = int(max_edits * len(text))
-                raw = data[starts[a]:ends[b - 1]].tobytes()
-                near = " ".join(raw[s:e].decode() for s, e in zip(
-                    (starts[a:b] - starts[a]).tolist(), (ends[a:b] - starts[a]).tolist()))
-                edits, _ = edit_distance(text, near)
+                allowed = int(self.max_edits * len(text))
+                slack = 2 * BAND + allowed * -(-int(self.sizes[item]) // len(text))  # in bytes, not letters
+                a = max(int(rows[row]), place - slack)
+                b = min(int(rows[row + 1]), place + int(self.sizes[item]) + slack)
+                edits, _ = edit_distance(text, data[a:b].tobytes().decode(errors="ignore"))
                 if edits <= allowed:
                     best[row, item] = min(edits, best.get((row, item), edits))
             for (row, item), edits in sorted(best.items()):
@@ -205,12 +181,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, max_edits: float = MA
     found = None
     for turn in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn).toArrow()
-        shared = context.broadcast(ItemTables(own["item_id"].to_pylist(), own["text"].to_pylist()))
+        shared = context.broadcast(ItemTables(own["item_id"].to_pylist(), own["text"].to_pylist(), max_edits))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             tables = shared.value
             for batch in batches:
-                rows = list(tables.leaks(batch["text"], max_edits))
+                rows = list(tables.leaks(batch["text"]))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].take(pa.array([r for r, _, _ in rows], pa.int64())),
                      pa.array([tables.ids[i] for _, i, _ in rows], pa.int64()),

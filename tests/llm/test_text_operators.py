@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -155,6 +156,22 @@ def test_leaks_survive_case_punctuation_and_small_edits(spark):
     assert {(r.doc_id, r.item_id, r.edits > 0) for r in got} == {(0, 7, False), (1, 7, False), (2, 7, True)}
 
 
+def test_leaks_survive_letter_edits_up_to_the_limit():
+    draw = random.Random(7)
+    words = [a + b for a in WORDS for b in WORDS]
+    items = [" ".join(draw.choices(words, k=40)) for _ in range(50)]
+    tables = decontamination.ItemTables(list(range(50)), items)
+    for share in (0.05, 0.1, 0.15, 0.2):
+        texts = []
+        for item in items:
+            letters = list(item)
+            for place in draw.sample(range(len(item)), int(share * len(item))):
+                letters[place] = draw.choice(["", "x", letters[place] + "y"])
+            texts.append(" ".join([*draw.choices(words, k=50), "".join(letters), *draw.choices(words, k=50)]))
+        found = {(row, item) for row, item, _ in tables.leaks(pa.array(texts))}
+        assert len(found & {(i, i) for i in range(50)}) >= 49, share
+
+
 def test_edit_distance_equals_the_full_matrix():
     draw = random.Random(4)
     for _ in range(300):
