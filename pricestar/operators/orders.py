@@ -86,6 +86,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     return out.withColumn("event_time", event_time(F.col("ts")))
 
 
+def decode_all_messages(messages: DataFrame) -> DataFrame:
+    """Every message with ``decoded``: its fields if it is a JSON object, else its ``value``."""
+    p, good = F.col("_p"), F.col("is_object")
+    fields = [F.when(good, field).alias(name) for name, field in zip(FIELDS, _decoded_fields(p))]
+    # The generator keeps later filters from being pushed below the parse, which would run it again.
+    rows = parse_messages(messages).select(*SOURCE, F.explode(F.array(F.struct(
+        good.alias("decoded"), F.when(~good, F.col("value")).alias("value"), *fields))).alias("e"))
+    return rows.select(*SOURCE, "e.*").withColumn("event_time", event_time(F.col("ts")))
+
+
+def order_key() -> Column:
+    """What makes messages one order: their order id, or else the message itself."""
+    return F.coalesce(
+        F.concat(F.lit("o:"), F.col("order_id")),
+        F.concat(F.lit("m:"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                 F.col("kafka_offset").cast("string")))
+
+
 def quarantined_messages(messages: DataFrame) -> DataFrame:
     """Messages that are null or not JSON objects, with their partition and offset."""
     parsed = parse_messages(messages)
@@ -126,11 +144,7 @@ def dedup_orders(events: DataFrame) -> DataFrame:
     Messages without an order id are keyed by their own partition and offset, so
     each is kept and they never gather in one window partition.
     """
-    key = F.coalesce(
-        F.concat(F.lit("o:"), F.col("order_id")),
-        F.concat(F.lit("m:"), F.col("kafka_partition").cast("string"), F.lit(":"),
-                 F.col("kafka_offset").cast("string")))
-    first = Window.partitionBy(key).orderBy("kafka_ts", "kafka_partition", "kafka_offset")
+    first = Window.partitionBy(order_key()).orderBy("kafka_ts", "kafka_partition", "kafka_offset")
     ranked = events.withColumn("_rn", F.row_number().over(first))
     return ranked.where(F.col("_rn") == 1).select(*EVENT_COLUMNS)
 
@@ -309,11 +323,6 @@ def order_events_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     return _orders(spark, input_dir)
 
 
-def late_order_quarantine(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Orders that reached the topic more than two hours after they happened."""
-    return late_orders(_orders(spark, input_dir))
-
-
 def order_window_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """On-time orders and revenue per hourly event-time window."""
     return window_totals(on_time_orders(_orders(spark, input_dir)))

@@ -34,8 +34,6 @@ MESSAGE_COLUMNS = "kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP,
 # Watermark delays: orders are sent up to an hour after they happen and counted
 # as on time up to two hours, so windows are final three hours after they end.
 EVENT_WATERMARK = "3 hours"
-# Retries reach the broker within a day, whatever the age of their events.
-BROKER_WATERMARK = "1 day"
 
 
 def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None = None,
@@ -53,8 +51,25 @@ def read_topic(spark: SparkSession, path: str | None = None, kafka: dict | None
     return reader.parquet(path)
 
 
+def kafka_options(spark: SparkSession, topic_option: str = "subscribe") -> dict | None:
+    """Broker options from the session, or none if it names no broker.
+
+    ``pricestar.kafka.servers`` and ``pricestar.kafka.topic`` name the topic that is read;
+    ``pricestar.kafka.output.topic`` the one that is written.
+    """
+    servers = spark.conf.get("pricestar.kafka.servers", None)
+    if not servers:
+        return None
+    if topic_option == "topic":
+        return {"kafka.bootstrap.servers": servers, "topic": spark.conf.get("pricestar.kafka.output.topic")}
+    return {"kafka.bootstrap.servers": servers, topic_option: spark.conf.get("pricestar.kafka.topic"),
+            "startingOffsets": "earliest"}
+
+
 def read_topic_table(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ``order_messages`` table of an input folder, replayed as the topic."""
+    """The session's Kafka topic, or the ``order_messages`` table of an input folder replayed as one."""
+    if options := kafka_options(spark):
+        return read_topic(spark, kafka=options)
     return stream_table(spark, input_dir, "order_messages", MESSAGE_COLUMNS)
 
 
@@ -151,20 +166,6 @@ def window_totals_stream(orders: DataFrame) -> DataFrame:
                       F.col("window.end").alias("window_end"), "orders", "revenue", "mean_price")
 
 
-def late_order_stream(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Run the quarantine of late orders as a stream; return the quarantine table."""
-    wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
-    topic = read_topic_table(spark, input_dir)
-    orders = dedup_stream(decode_messages(topic), "kafka_ts", BROKER_WATERMARK)
-    checkpoint = stream_checkpoint(spark, "late_orders", wh.path("late_orders"))
-    q = (late_stream(orders).writeStream.format("parquet")
-         .option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start(wh.path("late_orders")))
-    _run(q)
-    return wh.read("late_orders")
-
-
-
 def order_window_totals_stream(spark: SparkSession, input_dir: str) -> DataFrame:
     """Hourly on-time order totals from the topic stream, each window written once.
 

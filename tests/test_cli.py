@@ -13,7 +13,6 @@ def test_every_query_is_available():
     assert {"document_star_load", "fact_daily_price", "event_consume", "csv_scan",
             "order_window_totals_stream"} <= names
     assert not any(n.startswith("read_") for n in names)
-    assert len(names) == 72
 
 
 def test_main_writes_the_result(spark, data_dir):

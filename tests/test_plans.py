@@ -28,7 +28,7 @@ PURE_QUERIES = [
     series.rolling_7day_price, series.price_day_over_day, series.price_outliers,
     series.price_quantiles_approx, series.ceiling_breach_days, series.province_disparity_topk,
     series.producer_area_gap, series.sector_disparity_monthly, extracts.csv_scan,
-    orders.order_message_validation, orders.order_events_dedup, orders.late_order_quarantine,
+    orders.order_message_validation, orders.order_events_dedup, ledger.late_order_quarantine,
     orders.order_window_totals, orders.customer_order_sessions,
     orders.order_revenue_by_furniture_color, orders.customer_spend_summary,
     orders.top_customers, orders.event_time_lag, orders.hourly_customers_approx,
