@@ -2,9 +2,10 @@
 
 The document job parses every body once into a staged table (typed document
 struct plus verdict), writes rejects with their reasons, builds the five tables
-from the staged rows, writes a check report, then writes the four dimensions
-and finally the fact, partitioned by date.  Every table is replaced wholly, so a
-rerun on the same input stores the same rows again, never twice.
+from the staged rows, first the four dimensions and then the fact, partitioned by
+date, and writes a check report.  All of this forms a new version that readers see
+only once it is complete, so a rerun on the same input stores the same rows again,
+never twice, and a load that stops midway changes nothing for them.
 """
 
 from __future__ import annotations
@@ -25,10 +26,10 @@ from pricestar.operators.quality import (Star, column_bounds_report, foreign_key
                                          primary_key_report, star_from_documents)
 from pricestar.session import JDBC_URL_CONF
 from pricestar.sources.extracts import scan_lines
-from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, Scratch,
-                                      input_namespace, materialize, partitioned_for_write,
+from pricestar.sources.storage import (JdbcWarehouse, ParquetWarehouse, input_namespace, materialize, partitioned_for_write,
                                       write_in_order)
 from pricestar.sources.tables import read_table
+from pricestar.sources.versions import VersionedWarehouse
 
 STAR_NAMESPACE = "price_dw"
 STAR_ORDER = ("dim_date", "dim_commodity", "dim_area", "dim_status", "fact_daily_price")
@@ -89,33 +90,27 @@ def load_star(star: Star, wh, mode: str = "overwrite") -> None:
                    partition_by={"fact_daily_price": ("date_id",)})
 
 
-def materialize_star(star: Star, scratch: Scratch) -> Star:
-    """Write the five tables once; the checks and the load then read them."""
-    t = {name: scratch.keep(df) for name, df in star.tables().items()}
-    return Star(t["dim_date"], t["dim_commodity"], t["dim_area"], t["dim_status"],
-                t["fact_daily_price"])
-
-
 def _read_stored_fact(wh: ParquetWarehouse) -> DataFrame:
     return wh.read("fact_daily_price").select(*FACT_COLUMNS)
 
 
 def run_document_star_load(spark: SparkSession, raw: DataFrame, catalogs: DataFrame,
-                           wh: ParquetWarehouse) -> Star:
-    """Stage, reject, build, check and load into ``wh``; returns the star as built."""
-    wh.create_namespace()
+                           wh: VersionedWarehouse) -> None:
+    """Stage, reject, build and check a new version of the star, and publish it as a whole.
+
+    The tables are written once.  Readers see none of them before the check report is stored.
+    """
+    wh.begin()
     staged = stage_documents(spark, raw, wh)
     write_rejects(staged, wh)
-    with Scratch(spark) as scratch:
-        star = materialize_star(star_from_staged(spark, staged, catalogs), scratch)
-        write_checks(spark, star, wh)
-        load_star(star, wh)
-    return star_from_staged(spark, staged, catalogs)
+    load_star(star_from_staged(spark, staged, catalogs), wh)
+    write_checks(spark, Star(*(wh.read(name) for name in STAR_ORDER)), wh)
+    wh.publish()
 
 
 def document_star_load(spark: SparkSession, input_dir: str) -> DataFrame:
     """Validate, flatten, clean, build, check and load the star; return the stored fact."""
-    wh = ParquetWarehouse(spark, input_namespace(STAR_NAMESPACE, input_dir))
+    wh = VersionedWarehouse(spark, input_namespace(STAR_NAMESPACE, input_dir))
     run_document_star_load(spark, read_table(spark, input_dir, "price_documents"),
                            read_table(spark, input_dir, "catalog_documents"), wh)
     return _read_stored_fact(wh)
@@ -123,7 +118,7 @@ def document_star_load(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def star_full_refresh(spark: SparkSession, input_dir: str) -> DataFrame:
     """Drop and rebuild all five tables; report the stored row counts."""
-    wh = ParquetWarehouse(spark, input_namespace(STAR_NAMESPACE, input_dir))
+    wh = VersionedWarehouse(spark, input_namespace(STAR_NAMESPACE, input_dir))
     run_document_star_load(spark, read_table(spark, input_dir, "price_documents"),
                            read_table(spark, input_dir, "catalog_documents"), wh)
     counts = None

@@ -17,6 +17,7 @@ from pricestar.sources import requests
 from pricestar.sources.storage import ParquetWarehouse, input_namespace
 from pricestar.streaming import documents as stream_documents
 from pricestar.streaming import events as stream_events
+from pricestar.sources.versions import VersionedWarehouse
 from tests.compare import spark_rows
 from tests.fixtures import GOLDEN, PRICE_DOCUMENT_COLUMNS, document_row, golden, ts
 
@@ -43,7 +44,7 @@ def test_document_star_load_stores_the_five_tables_and_is_rerun_safe(spark, ware
     second = _rows(star.document_star_load(spark, small))
     assert first == second
     built = read_star(spark, small)
-    wh = ParquetWarehouse(spark, input_namespace(star.STAR_NAMESPACE, small))
+    wh = VersionedWarehouse(spark, input_namespace(star.STAR_NAMESPACE, small))
     for name, df in built.tables().items():
         assert _rows(wh.read(name), df.columns) == _rows(df), name
     assert first == _rows(built.fact_daily_price)
