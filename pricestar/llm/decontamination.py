@@ -7,13 +7,16 @@ verified by its exact edit distance.  How many must agree follows from the edit
 that several items share counts less, for the item's own length as well as for what agrees.
 
 Texts are compared as runs of letters and digits in lower case with one space between them,
-so punctuation and case do not hide an item.  Items of fewer than ``MIN_WORDS`` words are not
-searched for: they occur by chance.  Null texts and items hold no words.  Rows are judged one
+so punctuation and case do not hide an item.  In scripts without spaces every character counts as a
+word.  An item of fewer than ``MIN_WORDS`` words must occur unchanged, between the borders of words;
+if it is shorter than ``SEED`` bytes too, it occurs anywhere by chance, and only a text that holds
+nothing else is a leak.  Null texts and items hold no words.  Rows are judged one
 by one, so repeated rows repeat.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -36,7 +39,12 @@ AGREEING = 0.3
 #: Bytes by which the places of agreeing runs may differ inside one band.
 BAND = 32
 #: Bytes of items whose tables are shared with the tasks at once; more items take more passes.
-SHARED_BYTES = 16 << 20
+SHARED_BYTES = 4 << 20
+#: Agreeing runs that are counted at once.
+COUNTED = 1 << 20
+
+#: Letters of scripts that are written without spaces, from Thai to Khmer and from kana to Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 
 _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
@@ -100,11 +108,10 @@ class ItemTables:
         for _, data, rows in normal_texts(pa.array(self.texts, pa.string())):
             for a, b in zip(rows[:-1].tolist(), rows[1:].tolist()):
                 text = data[a:b].tobytes().decode().strip()
-                if text.count(" ") + 1 >= MIN_WORDS:
-                    own = seeds(np.frombuffer(text.encode(), np.uint8))
-                    values.append(own)
-                    items.append(np.full(len(own), len(self.spelled)))
-                    places.append(np.arange(len(own)))
+                own = seeds(np.frombuffer(text.encode(), np.uint8))
+                values.append(own)
+                items.append(np.full(len(own), len(self.spelled)))
+                places.append(np.arange(len(own)))
                 self.spelled.append(text)
         values = np.concatenate(values)
         order = np.argsort(values, kind="stable")
@@ -112,6 +119,12 @@ class ItemTables:
         self.values, self.begins, self.counts = np.unique(values[order], return_index=True, return_counts=True)
         self.maybe = np.zeros(1 << 22, bool)  # quick test before the exact one
         self.maybe[slots(self.values)] = True
+        self.allowed = [int(self.max_edits * len(text)) if text.count(" ") + len(_UNSPACED.findall(text)) + 1 >= MIN_WORDS
+                        else 0 for text in self.spelled]
+        self.tiny = defaultdict(list)
+        for i, text in enumerate(self.spelled):
+            if 0 < len(text.encode()) < SEED:
+                self.tiny[text.encode()].append(i)
         self.sizes = np.array([len(text.encode()) for text in self.spelled], np.int64)
         self.weights = 1 / self.counts
         whole = np.bincount(self.items, np.repeat(self.weights, self.counts), len(self.spelled))
@@ -126,16 +139,22 @@ class ItemTables:
         at, slot = at[same], slot[same]
         if not len(at):
             return
-        # Every place with every item that has its run.
-        uses = self.counts[slot]
-        entry = np.arange(uses.sum()) - np.repeat(np.cumsum(uses) - uses - self.begins[slot], uses)
-        item = self.items[entry]
-        start = np.repeat(at, uses) - self.places[entry]
-        row = np.repeat(np.searchsorted(rows, at, side="right") - 1, uses)
         bands = (len(data) + int(self.sizes.max())) // BAND + 3
-        band = (start + int(self.sizes.max())) // BAND
-        keys, which = np.unique((item * len(rows) + row) * bands + band, return_inverse=True)
-        agreeing = np.bincount(which, np.repeat(self.weights[slot], uses))
+        uses = self.counts[slot]
+        # Every place with every item that has its run, some at a time, as very many items may share one.
+        counted = [], []
+        total = np.cumsum(uses)
+        cuts = np.unique(np.append(np.searchsorted(total, np.arange(0, total[-1], COUNTED)), len(at)))
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            own = uses[a:b]
+            entry = np.arange(own.sum()) - np.repeat(np.cumsum(own) - own - self.begins[slot[a:b]], own)
+            band = (np.repeat(at[a:b], own) - self.places[entry] + int(self.sizes.max())) // BAND
+            row = np.repeat(np.searchsorted(rows, at[a:b], side="right") - 1, own)
+            keys, which = np.unique((self.items[entry] * len(rows) + row) * bands + band, return_inverse=True)
+            counted[0].append(keys)
+            counted[1].append(np.bincount(which, np.repeat(self.weights[slot[a:b]], own)))
+        keys, which = np.unique(np.concatenate(counted[0]), return_inverse=True)
+        agreeing = np.bincount(which, np.concatenate(counted[1]))
         # Runs on both sides of a border between bands count together.
         both = agreeing.copy()
         beside = keys[1:] == keys[:-1] + 1
@@ -152,15 +171,24 @@ class ItemTables:
         """``(row, item, edits)`` for each item that a text holds, with its fewest edits."""
         for first, data, rows in normal_texts(column):
             best: dict[tuple[int, int], int] = {}
+            for row in np.flatnonzero(np.diff(rows) <= SEED + 1).tolist() if self.tiny else ():
+                best |= {(row, item): 0 for item in self.tiny.get(data[rows[row]:rows[row + 1]].tobytes().strip(), ())}
             for row, item, place in self.candidates(data, rows):
                 if best.get((row, item)) == 0:
                     continue
                 text = self.spelled[item]
-                allowed = int(self.max_edits * len(text))
+                allowed = self.allowed[item]
                 slack = 2 * BAND + allowed * -(-int(self.sizes[item]) // len(text))  # in bytes, not letters
                 a = max(int(rows[row]), place - slack)
                 b = min(int(rows[row + 1]), place + int(self.sizes[item]) + slack)
-                edits, _ = edit_distance(text, data[a:b].tobytes().decode(errors="ignore"))
+                near = data[a:b].tobytes().decode(errors="ignore")
+                if not allowed:
+                    # Words at the borders of the part are whole only where the text ends too.
+                    begin, end = " " * (a == int(rows[row])), " " * (b == int(rows[row + 1]))
+                    if _UNSPACED.search(text) and text in near or f" {text} " in f"{begin}{near}{end}":
+                        best[row, item] = 0
+                    continue
+                edits, _ = edit_distance(text, near)
                 if edits <= allowed:
                     best[row, item] = min(edits, best.get((row, item), edits))
             for (row, item), edits in sorted(best.items()):

@@ -27,10 +27,19 @@ ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
 SILENT_TAGS = "script style head template noscript textarea select button svg iframe object title"
 #: Elements, and words in class, id or role, that surround what is not the article.
 SIDE_TAGS = frozenset("nav header footer aside form menu dialog search".split())
-SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
+_SIDE = (
+    r"(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|consent|"
     r"contentinfo|cookies?|disclaimer|footer|header|menu|modal|nav|navbar|navigation|newsletter|notice|"
-    r"popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+    r"popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)")
+SIDE_WORDS = re.compile(r"(?:^|[\s_-])" + _SIDE + r"(?=$|[\s_-])", re.I)
+#: The same for elements inside the article: there a name that only contains such a word, like
+#: ``post-header`` or ``comments-on-law``, is the article's own.
+OWN_SIDE_WORDS = re.compile(r"(?:^|\s)(?:(?:article|page|post|site|user|reader)[_-])?" + _SIDE
+                            + r"(?:[_-](?:area|block|box|container|form|item|links?|list|section|slot|unit|wrapper))?"
+                            r"(?=$|\s)", re.I)
+OWN_HEADERS = re.compile(r"(?:^|\s)(?:[\w-]*[_-])?header(?=$|\s)", re.I)
+#: Elements that hold running text, where a link is no entry of a menu.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote".split())
 MAIN_TAGS = frozenset(("article", "main"))
 PAGE_TAGS = frozenset(("html", "body"))
 #: A side element inside others is this many times less likely, per element, to hold the article.
@@ -40,7 +49,7 @@ PAGE_SHARE = 0.8
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(SILENT_TAGS.split()) + r")(?=[\s>/])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?:\s[^>]*)?/>|<(" + "|".join(SILENT_TAGS.split()) + r")(?=[\s>/])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)", re.I | re.S)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
@@ -141,9 +150,10 @@ def _surrounding(found: list[tuple], elements: list[tuple[str, tuple]]) -> set[i
             and (elements[e][0] == "form" or elements[e][0] not in SIDE_TAGS)}
 
 
-def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
-    """``(text, words, linked words, in side element, in main element)`` of every block."""
-    found, parts, linked = [], [], 0
+def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool, bool]]:
+    """``(text, words, linked words, in side element, in main element, running text)`` of every block."""
+    found, running, parts, linked = [], [], [], 0
+    in_text = False
     elements: list[tuple[str, tuple]] = []  # tag, side elements from the outermost to this one
     open_tags: list[tuple[str, tuple, int | None]] = []  # tag, side elements, innermost main element
     links = 0
@@ -154,6 +164,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if text:
             words = text.count(" ") + 1
             found.append((text, words, min(linked, words), *(open_tags[-1][1:] if open_tags else ((), None))))
+            running.append(in_text and not (open_tags and open_tags[-1][0] == "li"))
         parts.clear()
         linked = 0
 
@@ -175,6 +186,7 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         if tag not in BLOCK_TAGS:
             continue
         close()
+        in_text = tag in TEXT_TAGS and not token[2]
         if open_tags and open_tags[-1][0] == "p" and (tag == "p" or not token[2]):
             open_tags.pop()  # the next block ends a paragraph, with or without its end tag
         if tag in VOID_TAGS or tag == "p":
@@ -190,7 +202,11 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
             continue
         sides, main = open_tags[-1][1:] if open_tags else ((), None)
         marks = " ".join(m.strip("\"'") for m in _MARKS.findall(token[4] or ""))
-        is_side = tag in SIDE_TAGS or bool(marks and SIDE_WORDS.search(marks))
+        if main is None:
+            is_side = bool(SIDE_WORDS.search(marks))
+        else:
+            is_side = bool(OWN_SIDE_WORDS.search(marks)) and not OWN_HEADERS.search(marks)
+        is_side = is_side or tag in SIDE_TAGS
         if tag in PAGE_TAGS or tag == "header" and main is not None:
             is_side = False  # the page itself, or the article's own heading
         if is_side:
@@ -201,8 +217,8 @@ def text_blocks(page: str) -> list[tuple[str, int, int, bool, bool]]:
         open_tags.append((tag, sides, main))
     close()
     around = _surrounding([block[1:2] + block[3:] for block in found], elements)
-    return [(text, words, linked, not around.issuperset(sides), main is not None)
-            for text, words, linked, sides, main in found]
+    return [(text, words, linked, not around.issuperset(sides), main is not None, in_text)
+            for (text, words, linked, sides, main), in_text in zip(found, running)]
 
 
 def main_text(page: str | None) -> str:
@@ -213,8 +229,11 @@ def main_text(page: str | None) -> str:
 
     def size(i: int, beside: tuple) -> tuple[int, float]:
         # A menu next to the article says nothing about the article's first and last block.
-        if not 0 <= i < len(found) or beside[4] and found[i][3:] != beside[3:]:
+        if not 0 <= i < len(found) or beside[4] and found[i][3:5] != beside[3:5]:
             return 0, 0.0
+        # Linked paragraphs of an article are no menu, however many follow each other.
+        if beside[4] and beside[5] and found[i][5] and found[i] is not beside:
+            return found[i][1], 0.0
         return found[i][1], found[i][2] / found[i][1]
 
     for i, block in enumerate(found):

@@ -72,6 +72,28 @@ def test_empty_tables_give_empty_results(odd):
         assert result.count() == 0, name
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    texts = ["So: what is  the CAPITAL? Paris.", "what is the capitalist", "東京は日本の首都であり人口が多い。はい", "yes", "yes, no",
+             "東京は日本の首都であり人口も多い"]
+    items = spark.createDataFrame([(1, "What is the capital?"), (2, "日本の首都であり人口が多い"), (3, "Yes!"), (4, "?")],
+                                  "item_id long, text string")
+    got = decontamination.find_leaks(_documents(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in got) == [(0, 1, 0), (2, 2, 0), (3, 3, 0), (5, 2, 1)]
+
+
+def test_leaks_equal_brute_force_when_items_share_a_template(spark):
+    draw = random.Random(8)
+    name = lambda: "".join(draw.choices("abcdefghijklmnop", k=9))
+    spelled = [f"how many apples does {name()} have after {name()} gave away {name()}" for _ in range(60)]
+    texts = [" ".join(draw.choices(WORDS, k=20) + [draw.choice(spelled)] + draw.choices(WORDS, k=20)) for _ in range(30)]
+    texts = ["".join(draw.choice("xyz") if draw.random() < 0.06 else c for c in t) for t in texts]
+    table = spark.createDataFrame(list(enumerate(spelled)), "item_id long, text string")
+    want = {(i, j): edits for i, t in enumerate(texts) for j, item in enumerate(spelled)
+            if (edits := decontamination.edit_distance(item, t)[0]) <= int(0.2 * len(item))}
+    got = decontamination.find_leaks(_documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id): r.edits for r in got} == want and want
+
+
 def test_common_lines_go_and_others_stay(spark):
     draw = random.Random(3)
     lines = ["Share this", " share THIS\t", "", " ", "É", "é", *WORDS]
@@ -254,6 +276,17 @@ def test_lists_of_links_inside_an_article_go():
     assert html_extraction.main_text(page) == "Head\nOne two three.\nFour five.\nThe source"
 
 
+def test_nothing_inside_an_article_is_taken_for_a_menu_by_mistake():
+    article = "<nav><a href=a>Home</a></nav><article><h1>Head</h1>%s<p>One two three four.</p></article>"
+    for part, kept in (
+            ('<p>With <svg viewBox="0 0 1 1"/> icon</p><svg/><p>Two</p>', "With icon\nTwo\n"),
+            ("<p><a href=b>The first source</a></p><p><a href=c>The second</a></p>", "The first source\nThe second\n"),
+            ('<div class="post-header">Standfirst</div>', "Standfirst\n"),
+            ('<section class="comments-on-law"><p>The law</p></section>', "The law\n"),
+            ('<div class="ad-slot">Buy</div><div class="post-comments">First!</div><svg><text>x</text></svg>', "")):
+        assert html_extraction.main_text(article % part) == f"Head\n{kept}One two three four."
+
+
 def test_quotes_link_to_the_message_they_come_from(spark):
     # Mail made up for the test.
     rows = [(1, 0, "a", "Shall we meet?"), (1, 1, "b", "> shall  we meet?\nYes, at noon."),
