@@ -30,18 +30,22 @@ def _levels(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), line)
 
 
-def _passages(lines: Column) -> Column:
-    """Runs of lines with one level, as structs of level and text."""
-    def add(found: Column, line: Column) -> Column:
-        last = F.element_at(found, -1)
-        longer = F.struct(last["level"].alias("level"), F.concat(last["text"], F.lit("\n"), line["line"]).alias("text"))
-        fresh = F.struct(line["level"].alias("level"), line["line"].alias("text"))
-        same = (F.size(found) > 0) & (F.try_element_at(found, F.lit(-1))["level"] == line["level"])
-        return F.when(same, F.concat(F.slice(found, 1, F.size(found) - 1), F.array(longer))).otherwise(
-            F.concat(found, F.array(fresh)))
+def _passages(rows: DataFrame) -> DataFrame:
+    """``passages``, the runs of ``lines`` with one level, as structs of level and text.
 
-    empty = F.array().cast("array<struct<level:int,text:string>>")
-    return F.aggregate(lines, empty, add)
+    A passage begins where the level differs from the line before, so each line is looked at once.
+    """
+    line = lambda i: F.get("lines", i)
+    begins = F.filter(F.sequence(F.lit(0), F.size("lines") - 1),
+                      lambda i: (i == 0) | (line(i)["level"] != line(i - 1)["level"]))
+    ends = F.concat(F.slice("begins", 2, F.size("begins")), F.array(F.size("lines")))
+
+    def passage(begin: Column, end: Column) -> Column:
+        text = F.array_join(F.transform(F.slice("lines", begin + 1, end - begin), lambda x: x["line"]), "\n")
+        return F.struct(line(begin)["level"].alias("level"), text.alias("text"))
+
+    return (rows.withColumn("begins", begins).withColumn("ends", ends)
+            .withColumn("passages", F.zip_with("begins", "ends", passage)).drop("lines", "begins", "ends"))
 
 
 def _folded(text: Column) -> Column:
@@ -64,7 +68,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     earlier message whose passage it quotes, null if it quotes none.  ``depth`` counts the
     answers above it.
     """
-    rows = messages.select("conv_id", "turn", "role", _passages(_levels(F.col("text"))).alias("passages"))
+    rows = _passages(messages.select("conv_id", "turn", "role", _levels(F.col("text")).alias("lines")))
     own = F.filter("passages", lambda p: p["level"] == 0)
     parts = saved(rows.select(
         "conv_id", "turn", "role",

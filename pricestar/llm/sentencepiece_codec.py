@@ -23,8 +23,12 @@ from pricestar.llm.tables import read
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
-#: Distinct words a task keeps; a full table starts again, which costs time only.
-TABLE_WORDS = 400_000
+#: Bytes of words and ids that a task keeps; a full table starts again, which costs time only.
+TABLE_BYTES = 96 << 20
+#: What an entry takes besides its word and ids.
+ENTRY_BYTES = 160
+#: Longer words are not kept; a text without spaces is one word.
+LONG_WORD = 64
 #: Texts whose words are looked up together.
 ROWS_AT_ONCE = 200
 
@@ -34,11 +38,11 @@ _MARKED = re.compile(r"(?: |^)( *[^ ]+|(?<= ) *$)")
 class WordTable:
     """Ids of each distinct marked word, as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, model: bytes, max_words: int = TABLE_WORDS):
+    def __init__(self, model: bytes, max_bytes: int = TABLE_BYTES):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.begin = np.array([self.model.bos_id()], "<u4").tobytes()
         self.end = np.array([self.model.eos_id()], "<u4").tobytes()
-        self.max_words = max_words
+        self.max_bytes, self.held = max_bytes, 0
         self.words: dict[str, bytes] = {}
 
     def _marked_words(self, text: str) -> list[str]:
@@ -57,6 +61,7 @@ class WordTable:
         packed = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
         for word, a, b in zip(words, ends, ends[1:]):
             self.words[word] = packed[4 * a:4 * b]
+            self.held += len(word) + 4 * (b - a) + ENTRY_BYTES
         if "" in self.words:  # a lone marker; the library drops it from an empty text
             self.words[""] = np.array([self.model.piece_to_id(MARK)], "<u4").tobytes()
 
@@ -64,12 +69,16 @@ class WordTable:
         """Packed ids of whole texts, with the begin and end ids."""
         split = [self._marked_words(text) for text in texts]
         found = set(chain.from_iterable(split))
-        if len(self.words) + len(found) > self.max_words:
-            self.words = {}
+        if self.held > self.max_bytes:
+            self.words, self.held = {}, 0
         if new := [word for word in found if word not in self.words]:
             self._learn(new)
         word_ids = self.words.__getitem__
-        return [b"".join([self.begin, *map(word_ids, words), self.end]) for words in split]
+        packed = [b"".join([self.begin, *map(word_ids, words), self.end]) for words in split]
+        for word in new:
+            if len(word) > LONG_WORD:
+                self.held -= len(word) + len(self.words.pop(word)) + ENTRY_BYTES
+        return packed
 
     def decode(self, packed: bytes) -> str:
         return self.model.decode(np.frombuffer(packed, "<u4").tolist())

@@ -310,6 +310,28 @@ def test_quoted_parts_link_to_their_message(spark):
         (rows[0][3], None, 0, 0, 0), ("Yes.\nI will.", 0, 1, 2, 2), ("Good.", 1, 2, 1, 1), ("What?", 0, 1, 1, 1)]
 
 
+def test_long_alternating_messages_are_split_once(spark):
+    # Mail made up for the test.
+    text = "\n".join(f"> asked {i}\nanswer {i}" for i in range(25_000))
+    rows = [(1, 0, "a", "asked 7"), (1, 1, "b", text)]
+    got = quotations.link_quotations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+    last = got.where("turn = 1").first()
+    assert (last.reply_to, last.quoted_passages, last.linked_passages) == (0, 25_000, 1)
+    assert last.text.split("\n") == [f"answer {i}" for i in range(25_000)]
+
+
+def test_texts_without_spaces_leave_the_word_table_small():
+    model = sentencepiece_codec.read_model()
+    table, library = (sentencepiece_codec.WordTable(model, 20_000),
+                      sentencepiece.SentencePieceProcessor(model_proto=model))
+    draw = random.Random(9)
+    for _ in range(30):
+        texts = ["".join(draw.choices("abcdé日", k=2_000)), " ".join(draw.choices(WORDS, k=50)) + f" {draw.random()}"]
+        assert [np.frombuffer(x, "<u4").tolist() for x in table.encode(texts)] == library.encode(
+            texts, add_bos=True, add_eos=True)
+        assert table.held <= 40_000 and all(len(word) <= sentencepiece_codec.LONG_WORD for word in table.words)
+
+
 def test_classifiers_tell_held_out_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
