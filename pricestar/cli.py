@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricestar.operators import (analytics, customers, dimensions, documents, fact, flatten, national,
                                  orders, prices, quality, revisions, series)
-from pricestar.plans import history, incremental, landed, reports, requested, star, versions
+from pricestar.plans import history, incremental, landed, reports, requested, restated, star, versions
 from pricestar.sources import extracts, requests
 from pricestar.streaming import documents as stream_documents
 from pricestar.streaming import events as stream_events
@@ -28,7 +28,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (documents, flatten, prices, dimensions, fact, quality, series, analytics, orders,
            extracts, requests, star, incremental, national, revisions, landed, reports, requested,
-           history, versions, customers, stream_documents, stream_events, ledger)
+           history, versions, restated, customers, stream_documents, stream_events, ledger)
 
 
 def available() -> dict[str, Query]:

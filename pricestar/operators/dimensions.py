@@ -96,8 +96,12 @@ def max_zone_count(retail_docs: DataFrame) -> DataFrame:
 
 def rollup_areas(zone_count: DataFrame) -> DataFrame:
     """Country row 1006 and zone rows 1006 + n for n in 1..zones."""
-    zones = zone_count.select(F.explode(F.sequence(F.lit(0), F.col("zones"))).alias("n"))
-    return zones.select(
+    return rollup_rows(zone_count.select(F.explode(F.sequence(F.lit(0), F.col("zones"))).alias("n")))
+
+
+def rollup_rows(numbers: DataFrame) -> DataFrame:
+    """One row per ``n``: the country for 0, else the zone of that number."""
+    return numbers.select(
         (F.lit(COUNTRY_AREA_ID) + F.col("n")).cast("int").alias("area_id"),
         F.when(F.col("n") == 0, F.lit(COUNTRY_AREA_NAME))
         .otherwise(F.format_string(ZONE_AREA_NAME.replace("{n}", "%d"), F.col("n")))

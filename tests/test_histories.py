@@ -12,8 +12,12 @@ from pricestar.operators.customers import hourly_sketches, rolling_customers, we
 from pricestar.operators.flatten import commodity_catalog_rows, province_catalog_rows
 from pricestar.operators.orders import decode_messages, dedup_orders, on_time_orders
 from pricestar.operators.prices import retail_clean_frame
+from pricestar.operators.documents import accepted_documents
+from pricestar.operators.fact import fact_without_dates
 from pricestar.plans.history import catalog_versions, historical_prices
+from pricestar.plans.restated import (KEY, VALUES, changed_days, published_prices, restatements, store_prices)
 from pricestar.plans.versions import table_changes
+from pricestar.sources.storage import ParquetWarehouse
 from pricestar.sources.versions import VersionedWarehouse
 
 
@@ -104,3 +108,26 @@ def test_customer_figures_equal_counts_over_all_orders(source):
         assert (r.customers, r.active_customers, r.orders) == (len(own), len(active), sum(active))
         assert r.retention == len(active) / len(own)
     assert weekly_retention(orders).agg(F.sum("orders")).first()[0] == sum(map(len, weeks.values()))
+
+
+def test_restated_prices_equal_a_full_comparison(spark, source, tmp_path):
+    accepted = accepted_documents(source("price_documents").where("level_id = 3")).cache()
+    frames = [published_prices(accepted, first) for first in (True, False)]
+    latest = fact_without_dates(source("price_documents")).select(*KEY, *VALUES)
+    assert latest.exceptAll(frames[1]).isEmpty() and frames[1].exceptAll(latest).isEmpty()
+    old, new = (ParquetWarehouse(spark, "x", root=str(tmp_path / name)) for name in ("old", "new"))
+    rows = []
+    for warehouse, frame in ((old, frames[0]), (new, frames[1])):
+        store_prices(warehouse, frame)
+        rows.append({})
+        for r in frame.collect():
+            rows[-1].setdefault(tuple(r)[:4], []).append(tuple(r)[4:])
+    want = set()
+    for key in rows[0].keys() | rows[1].keys():
+        a, b = rows[0].get(key, []), rows[1].get(key, [])
+        if sorted(a, key=repr) != sorted(b, key=repr):
+            least = [min((v[0] for v in x if v[0] is not None), default=None) for x in (a, b)]
+            want.add((*key, "changed" if a and b else "removed" if a else "added", len(a), len(b), *least))
+    got = [tuple(r) for r in restatements(old, new).collect()]
+    assert set(got) == want and len(got) == len(want)
+    assert {r.obs_date for r in changed_days(old, new).collect()} == {w[0] for w in want}

@@ -10,9 +10,11 @@ import pytest
 from pricestar.operators.documents import judge_documents
 from pricestar.operators.orders import judge_messages
 from pricestar.plans import incremental, requested
+from pricestar.plans.landed import star_from_landing
+from pricestar.plans.star import run_document_landing
 from pricestar.sources.storage import ParquetWarehouse
 from tests.compare import spark_rows
-from tests.fixtures import (CATALOG_COLUMNS, EXTRACT_COLUMNS, GOLDEN, MESSAGE_COLUMNS, commodities_body,
+from tests.fixtures import (CATALOG_COLUMNS, EXTRACT_COLUMNS, GOLDEN, MESSAGE_COLUMNS, catalog_df, commodities_body,
                             document_row, documents_df, golden, provinces_body, ts)
 
 
@@ -51,6 +53,20 @@ def test_replay_loads_a_later_fetch_of_a_stored_day(spark, wh):
     assert keys.items() <= after.items() and len(set(after.values())) == len(after) == 2
 
 
+def test_replay_keeps_documents_of_impossible_days(spark, wh):
+    rows = [document_row(1, GOLDEN), document_row(2, GOLDEN, period_date="31/02/2024")]
+    incremental.replay_batches(wh, documents_df(spark, rows))
+    assert sorted(r.doc_id for r in incremental.replay_state(wh).collect()) == [1] * 7 + [2] * 7
+
+
+def test_landed_areas_are_those_that_occur(spark, wh):
+    documents = documents_df(spark, [document_row(1, golden(data__0__province_id=2_000_000))])
+    catalogs = catalog_df(spark, [(1, "provinces", ts(1), 200, provinces_body([(1, "A", "y")]))])
+    run_document_landing(spark, documents, catalogs, wh)
+    areas = {r.area_id for r in star_from_landing(spark, wh).dim_area.collect()}
+    assert areas == {1, 1006, 1007, 1008, 1009, 2_000_000}
+
+
 def test_only_whole_json_objects_are_documents(spark):
     text = json.dumps(GOLDEN)
     wide = text.replace('"hargaratarata": 10600', '"hargaratarata": 12345678901234567890')
