@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 from collections import Counter
 from itertools import combinations
@@ -332,6 +333,23 @@ def test_texts_without_spaces_leave_the_word_table_small():
         assert table.held <= 40_000 and all(len(word) <= sentencepiece_codec.LONG_WORD for word in table.words)
 
 
+def test_edited_texts_come_from_the_next_document(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    texts = dict(map(tuple, spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()))
+    ids = sorted(texts)
+    got = {r.doc_id: r for r in fingerprints.edit_likeness(spark, folder).collect()}
+    assert sorted(got) == ids
+    for doc, after in zip(ids, ids[1:] + ids[:1]):
+        text, other, row = texts[doc] or "", texts[after] or "", got[doc]
+        cut = len(text) // 4
+        new = text[:len(text) - cut] + other[:cut]
+        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(new.encode()).hexdigest())
+        assert row.fingerprint == fingerprints.fingerprint(text) and row.edited_fingerprint == fingerprints.fingerprint(new)
+        assert (row.near_next == 1) >= (text == other) and 0 <= row.near_next <= 1
+    alike = [r.near_edited for r in got.values() if r.n_chars > 400]
+    assert sum(alike) / len(alike) > 0.5 > sum(r.near_next for r in got.values()) / len(got)
+
+
 def test_classifiers_tell_held_out_rows(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
