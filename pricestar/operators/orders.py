@@ -104,14 +104,6 @@ def order_key() -> Column:
                  F.col("kafka_offset").cast("string")))
 
 
-def quarantined_messages(messages: DataFrame) -> DataFrame:
-    """Messages that are null or not JSON objects, with their partition and offset."""
-    parsed = parse_messages(messages)
-    rows = parsed.select(*SOURCE, F.explode(F.when(
-        ~F.col("is_object"), F.array(F.col("value")))).alias("value"))
-    return rows
-
-
 def judge_messages(messages: DataFrame) -> DataFrame:
     """``valid`` and the first failing ``reason`` for every message."""
     parsed = parse_messages(messages)

@@ -1,9 +1,9 @@
 """The order topic as a stream.
 
 * :func:`consume` decodes the topic with the fixed message schema and stores the
-  events in a table partitioned by UTC event date; messages that are not JSON
-  objects go to a quarantine table.  Both sinks are file sinks with their own
-  checkpoint, so a restart loses and repeats no message.
+  events by UTC event date, and messages that are not JSON objects in a quarantine
+  folder.  Both belong to one file sink, so each message is parsed once and a restart
+  loses and repeats none.
 * :func:`publish` encodes stored events back into topic messages and writes them
   to Kafka when the connector and options are given, else to a file topic.
 * :func:`dedup_stream`, :func:`late_stream` and :func:`window_totals_stream` are
@@ -17,15 +17,12 @@ timestamp, value), which is how the topic is replayed offline.
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricestar.functions.timeparts import utc_day
-from pricestar.operators.orders import (EVENT_COLUMNS, LATE_AFTER_SECONDS, decode_messages,
-                                        encode_events, lateness_seconds,
-                                        quarantined_messages)
+from pricestar.operators.orders import (EVENT_COLUMNS, LATE_AFTER_SECONDS, decode_all_messages,
+                                        decode_messages, encode_events, lateness_seconds)
 from pricestar.session import stream_checkpoint
 from pricestar.sources.storage import ParquetWarehouse, input_namespace
 from pricestar.sources.tables import stream_table
@@ -79,29 +76,24 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def consume(spark: SparkSession, topic: DataFrame, events_path: str, quarantine_path: str,
-            checkpoint: str, available_now: bool = True):
-    """Start the decode and quarantine streams; returns the two streaming queries."""
-    events = decode_messages(topic).withColumn("event_date", utc_day(F.col("event_time")))
-    bad = quarantined_messages(topic)
+def consume(topic: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Start the stream that decodes each message once and stores it; returns the streaming query.
+
+    Events go to ``decoded=true``, by UTC event date; messages that are not JSON objects go to the
+    quarantine folder ``decoded=false`` with their text.
+    """
+    rows = decode_all_messages(topic).withColumn("event_date", utc_day(F.col("event_time")))
     trigger = {"availableNow": True} if available_now else {"processingTime": "30 seconds"}
-    q1 = (events.writeStream.format("parquet").partitionBy("event_date")
-          .option("checkpointLocation", posixpath.join(checkpoint, "events"))
-          .trigger(**trigger).start(events_path))
-    q2 = (bad.writeStream.format("parquet")
-          .option("checkpointLocation", posixpath.join(checkpoint, "quarantine"))
-          .trigger(**trigger).start(quarantine_path))
-    return q1, q2
+    return (rows.writeStream.format("parquet").partitionBy("decoded", "event_date")
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start(path))
 
 
 def event_consume(spark: SparkSession, input_dir: str) -> DataFrame:
     """Consume the order topic restartably; return the stored decoded events."""
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
-    topic = read_topic_table(spark, input_dir)
-    checkpoint = stream_checkpoint(spark, "event_consume", wh.path("order_events"))
-    for q in consume(spark, topic, wh.path("order_events"), wh.path("quarantine"), checkpoint):
-        _run(q)
-    return wh.read("order_events").select(*EVENT_COLUMNS)
+    path = wh.path("topic_messages")
+    _run(consume(read_topic_table(spark, input_dir), path, stream_checkpoint(spark, "event_consume", path)))
+    return wh.read("topic_messages").where("decoded = 'true'").select(*EVENT_COLUMNS)
 
 
 def publish(spark: SparkSession, events: DataFrame, checkpoint: str, path: str | None = None,
@@ -121,9 +113,13 @@ def event_publish(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode the consumed events into topic messages and publish them."""
     stored = event_consume(spark, input_dir)
     wh = ParquetWarehouse(spark, input_namespace("events", input_dir))
-    events = spark.readStream.schema(stored.schema).parquet(wh.path("order_events"))
+    schema = stored.schema.add("decoded", "string")
+    events = spark.readStream.schema(schema).parquet(wh.path("topic_messages")).where("decoded = 'true'").drop("decoded")
     checkpoint = stream_checkpoint(spark, "event_publish", wh.path("published"))
-    _run(publish(spark, events, checkpoint, path=wh.path("published")))
+    kafka = kafka_options(spark, "topic") if spark.conf.get("pricestar.kafka.output.topic", None) else None
+    _run(publish(spark, events, checkpoint, path=wh.path("published"), kafka=kafka))
+    if kafka:
+        return encode_events(stored)
     return wh.read("published").select("kafka_partition", "kafka_offset", "value")
 
 
