@@ -40,11 +40,13 @@ def _typed(cell: Column, pattern: str, cast: Column) -> tuple[Column, Column]:
     return value, bad
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
-    """Typed rows of extract lines, skipping empty lines and header lines."""
+def scan_lines(lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of extract lines, skipping empty lines and header lines.
+
+    The columns of ``lines`` named in ``extra`` follow the typed ones.
+    """
     body = lines.where((F.col("line") != "") & (F.col("line") != EXTRACT_HEADER))
-    cells = body.select("extract_id", "line_no", "line",
-                        F.split(F.col("line"), _SPLIT).alias("_cells"))
+    cells = body.withColumn("_cells", F.split(F.col("line"), _SPLIT))
     raw = [F.get(F.col("_cells"), i) for i in range(CELL_COUNT)]
     vals = []
     for c in raw:
@@ -64,6 +66,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
         disp_v.alias("disparity_pct"), vals[6].alias("color"),
         malformed.alias("malformed"),
         F.when(malformed, F.col("line")).alias("corrupt_line"),
+        *extra,
     )
 
 
