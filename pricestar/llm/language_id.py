@@ -17,13 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from pricestar.llm.arrow_text import ASCII_LOWER, blocks
-from pricestar.llm.tables import crc_bucket, read
+from pricestar.llm.tables import crc_bucket, read, saved
 
 UNKNOWN = "und"
 #: Hashed n-gram features: single bytes, pairs and triples share one table.
 FEATURES = 4096
-#: Labelled texts the classifiers learn from, per language.
-SAMPLE_PER_LANGUAGE = 800
+#: Labelled texts the classifiers learn from: per language, and in all.
+SAMPLE_PER_LANGUAGE, SAMPLE = 800, 16_000
 #: Decoding loss by which the best language must lead, else the text is ambiguous.
 MARGIN = 0.1
 
@@ -85,37 +85,65 @@ class LanguageModel:
         return best, 1 / odds.sum(axis=1), close
 
 
-def fit(texts: pa.Array, labels: list[str], ridge: float = 0.3) -> LanguageModel | None:
+def fit(inputs: np.ndarray, labels: list[str], ridge: float = 0.3) -> LanguageModel | None:
     """Least-squares classifiers for every codeword bit; None without labelled texts."""
     if not labels:
         return None
     languages = sorted(set(labels))
     code = codewords(len(languages))
     target = code[[languages.index(x) for x in labels]]
-    inputs = np.concatenate(list(ngram_features(texts)))
     centre = inputs.mean(axis=0)
-    inputs -= centre
-    # With fewer texts than features the dual system is the smaller one.
+    inputs = inputs - centre
     offset = target.mean(axis=0)
-    dual = np.linalg.solve(inputs @ inputs.T + ridge * np.eye(len(inputs), dtype=np.float32),
-                           target - offset)
-    weights = inputs.T @ dual
+    # Two forms of one solution: the smaller system is solved, so none is wider than FEATURES.
+    if len(inputs) < inputs.shape[1]:
+        dual = np.linalg.solve(inputs @ inputs.T + ridge * np.eye(len(inputs), dtype=np.float32),
+                               target - offset)
+        weights = inputs.T @ dual
+    else:
+        weights = np.linalg.solve(inputs.T @ inputs + ridge * np.eye(inputs.shape[1], dtype=np.float32),
+                                  inputs.T @ (target - offset))
     right = ((inputs @ weights + offset) * target > 0).mean(axis=0)
     accuracy = np.maximum(2 * right - 1, 1e-3)
     weights = np.vstack([weights, offset - centre @ weights]).astype(np.float32)
     return LanguageModel(languages, code, weights, (accuracy / accuracy.sum()).astype(np.float32))
 
 
-def labelled_texts(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
-    """At most ``per_language`` texts of each language: those with the smallest hashes."""
+def labelled_texts(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE,
+                   most: int = SAMPLE) -> DataFrame:
+    """``lang, text`` of at most ``per_language`` texts of each language, and about ``most`` in all.
+
+    They are those with the smallest hashes.  A limit that follows from each language's count
+    leaves about twice as many candidates as are wanted, however large the table is.
+    """
     rows = documents.where("text is not null and lang is not null").select(
         "lang", "doc_id", F.xxhash64("doc_id").alias("turn"))
+    counts = saved(rows.groupBy("lang").count())  # one row per language
+    wanted = max(1, min(per_language, most // max(counts.count(), 1)))
+    position = F.col("turn") / F.lit(2.0 ** 64) + 0.5  # from 0 to 1
+    few = rows.join(F.broadcast(counts), "lang").where(position * F.col("count") <= 2 * wanted + 50)
     order = Window.partitionBy("lang").orderBy("turn", "doc_id")
-    chosen = (rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    chosen = (few.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= wanted)
               .select("doc_id", "lang"))
     return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("lang", "text")
 
 
+def learn(documents: DataFrame) -> LanguageModel | None:
+    """A model from a sample of ``documents``; only n-gram vectors of fixed size leave the executors."""
+    def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for features in ngram_features(batch["text"]):
+                rows = pa.array([row.tobytes() for row in features], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch["lang"].slice(start, len(rows)), rows],
+                                                 names=["lang", "vector"])
+                start += len(rows)
+
+    sample = labelled_texts(documents).mapInArrow(vectors, "lang string, vector binary").toArrow()
+    inputs = np.frombuffer(b"".join(sample["vector"].to_pylist()), np.float32).reshape(-1, FEATURES)
+    return fit(inputs, sample["lang"].to_pylist())
+
+
 def identify(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """``documents`` with ``lang_pred``, ``score`` and ``ambiguous``; other columns stay."""
     made = ("lang_pred", "score", "ambiguous")
@@ -147,7 +175,5 @@ def predicted_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the documents that are not held out."""
     documents = read(spark, input_dir, "documents")
     held_out = crc_bucket("doc_id", 4) == 2
-    sample = labelled_texts(documents.where(~held_out)).toArrow()
-    model = fit(sample["text"], sample["lang"].to_pylist())
-    return (identify(documents.select("doc_id", "text"), model)
+    return (identify(documents.select("doc_id", "text"), learn(documents.where(~held_out)))
             .select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous"))
