@@ -34,8 +34,9 @@ from pricestar.llm.tables import read, saved
 SIZE, PERCENT = 5, 80
 #: Min-hashes in a key, and the chance that a linked pair shares no key.
 KEY_HASHES, MISS = 4, 1e-9
-#: Sets in one part of a block.
-PART_ROWS = 3_000
+#: Sets in one part of a block, and the n-grams that one set may have on average; a longer text
+#: counts as several sets, so that parts are bounded in bytes.
+PART_ROWS, PART_NGRAMS = 3_000, 2_000
 #: About how many sets of a large block are compared with all its parts first.
 SAMPLE_ROWS = 50
 
@@ -185,7 +186,8 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     """
     rows = saved(describe(documents, size, percent))
     nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys")))
+             .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"),
+                  F.greatest(F.lit(1.0), F.max("ngrams") / PART_NGRAMS).alias("weight")))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = (keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("other"))
               .where("b != other").drop("other"))
@@ -197,9 +199,10 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
         F.array_min("partners").alias("b")).distinct())
 
     # Each block in parts of bounded size; nearly all blocks are one part.
-    parts = block.groupBy("root").agg(F.ceil(F.count("*") / part_rows).alias("parts"))
+    members = saved(nodes.select("node", "doc_id", "weight").join(block, "node"))
+    parts = members.groupBy("root").agg(F.ceil(F.sum("weight") / part_rows).alias("parts"))
     placed = saved(
-        nodes.select("node", "doc_id").join(block, "node").join(parts, "root")
+        members.join(parts, "root")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
     texts = documents.select(F.col("doc_id").alias("_doc"), "text")
 
@@ -242,7 +245,7 @@ def _between_parts(placed: DataFrame, links: DataFrame, compare, part_rows: int)
     sizes = groups.groupBy("root", "group").count()
     largest = sizes.groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
     apart = saved(groups.join(largest, "root").where("group != largest").drop("group", "largest"))
-    chunks = apart.groupBy("root").agg(F.ceil(F.count("*") / part_rows).alias("chunks"))
+    chunks = apart.groupBy("root").agg(F.ceil(F.sum("weight") / part_rows).alias("chunks"))
     return saved(links.union(against_all(apart.join(chunks, "root"), F.col("chunks"))))
 
 

@@ -359,3 +359,35 @@ def test_classifiers_tell_held_out_rows(spark, data_dir):
                         (toxicity.toxicity_scores, F.col("predicted") == F.col("toxic"))):
         share = made(spark, folder).where("held_out").join(known, "doc_id").agg(F.avg(right.cast("int")))
         assert share.first()[0] > 0.93
+
+
+def test_language_sample_is_even_and_bounded(spark):
+    # Made-up texts: one language holds most rows.
+    documents = spark.range(6000).selectExpr(
+        "id as doc_id", "case when id % 100 = 0 then 'b' when id % 100 = 1 then 'c' else 'a' end as lang",
+        "concat('text ', id) as text")
+    counts = {r["lang"]: r["count"] for r in language_id.labelled_texts(documents, 50).groupBy("lang").count().collect()}
+    assert counts == {"a": 50, "b": 50, "c": 50}
+    assert language_id.labelled_texts(documents, 50, most=30).count() == 30
+
+
+def test_language_weights_are_the_same_from_either_system():
+    random = np.random.default_rng(5)
+    inputs = random.random((40, 30)).astype(np.float32)
+    labels = ["a" if row[0] > row[1] else "b" for row in inputs]
+    wide = np.hstack([inputs, np.zeros((40, 30), np.float32)])  # empty features change nothing
+    tall, dual = language_id.fit(inputs, labels), language_id.fit(wide, labels)
+    assert np.allclose(tall.weights[:30], dual.weights[:30], atol=1e-3)
+
+
+def test_long_near_copies_are_compared_in_several_parts(spark):
+    random = np.random.default_rng(9)
+    base = [f"w{i}" for i in random.integers(0, 10**6, 9_000)]
+    texts = []
+    for i in range(12):  # each copy has words of its own
+        words = list(base)
+        words[100 * i] = f"own{i}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame([*enumerate(texts), (50, "quite another text with some words")], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(rows, part_rows=9).collect()}
+    assert found == {**{i: 0 for i in range(12)}, 50: 50}
