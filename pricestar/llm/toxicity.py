@@ -22,8 +22,8 @@ from pricestar.llm.tables import crc_bucket, labelled_sample, read, saved
 
 #: Labelled documents that the lexicon and the weights are learned from.
 SAMPLE = 10_000
-#: Terms in the lexicon, most frequent first.
-MAX_TERMS = 150
+#: Different surroundings in which toxic documents must use a term.
+MIN_USES = 4
 #: Shortest stem, and the shortest word that may be misspelled.
 MIN_STEM, MIN_MISSPELLED = 3, 5
 THRESHOLD = 0.5
@@ -196,11 +196,10 @@ def fit_weights(uses: np.ndarray, target: np.ndarray, pull: float = 1.0) -> np.n
 def choose_terms(words: dict[str, tuple[int, int]], toxic: int, clean: int) -> list[str]:
     """Words and stems (marked ``*``) that toxic documents use and clean ones do not.
 
-    ``words`` gives for each word its numbers of toxic and clean documents.  Stems grow letter
+    ``words`` gives for each word its numbers of toxic uses and clean documents.  Stems grow letter
     by letter while enough toxic documents share them; a stem that tells the classes apart goes
     on to the longer one that covers most of its uses.
     """
-    least = max(4, toxic // 200)
     level: dict[str, list[str]] = {"": [w for w in words if len(w) >= MIN_STEM]}
     terms: dict[str, int] = {}
 
@@ -211,7 +210,7 @@ def choose_terms(words: dict[str, tuple[int, int]], toxic: int, clean: int) -> l
         deeper: dict[str, list[str]] = {}
         for stem, members in level.items():
             bad, good = support(members)
-            if bad < least:
+            if bad < MIN_USES:
                 continue
             tells = len(stem) >= MIN_STEM and bad / toxic > 30 * (good + 0.5) / max(clean, 1)
             groups = defaultdict(list)
@@ -228,22 +227,37 @@ def choose_terms(words: dict[str, tuple[int, int]], toxic: int, clean: int) -> l
                 continue
             if stem and stem in words:
                 alone, other = words[stem]
-                if alone >= least and alone / toxic > 30 * (other + 0.5) / max(clean, 1):
+                if alone >= MIN_USES and alone / toxic > 30 * (other + 0.5) / max(clean, 1):
                     terms[stem] = alone
             deeper.update((g, m) for g, m in groups.items() if not g.endswith("$"))
         level = deeper
-    return sorted(terms, key=lambda t: (-terms[t], t))[:MAX_TERMS]
+    return sorted(terms, key=lambda t: (-terms[t], t))
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of a text once, with the words beside its first use."""
     for batch in batches:
         for text, target in zip(batch["text"].to_pylist(), batch["target"].to_pylist()):
             codes, offsets = lower_codes([text])
             plain = np.where(letters(codes), codes, 32).astype("<u4")
-            words = sorted(set(_string(plain).split()))
+            words = ["", *_string(plain).split(), ""]
+            beside = {}
+            for before, word, after in zip(words, words[1:], words[2:]):
+                beside.setdefault(word, f"{before} {after}")
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array([target] * len(words), pa.int32())],
-                names=["word", "target"])
+                [pa.array(beside, pa.string()), pa.array(beside.values(), pa.string()),
+                 pa.array([target] * len(beside), pa.int32())], names=["word", "beside", "target"])
+
+
+def word_uses(rows: DataFrame) -> DataFrame:
+    """``word, toxic, clean``: its different surroundings in toxic texts, and its clean texts.
+
+    A passage that was copied into many toxic texts shows each of its words in one surrounding, so
+    copies don't make their words toxic.
+    """
+    return (rows.mapInArrow(_distinct_words, "word string, beside string, target int")
+            .groupBy("word", "beside").agg(F.max("target").alias("toxic"), F.count_if(F.col("target") == 0).alias("clean"))
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
 def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
@@ -251,10 +265,8 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Toxi
     rows = saved(labelled_sample(documents, labels, "toxic", sample))
     classes = {r["target"]: r["count"] for r in rows.groupBy("target").count().collect()}
     toxic, clean = classes.get(1, 0), classes.get(0, 0)
-    counted = (rows.mapInArrow(_distinct_words, "word string, target int").groupBy("word")
-               .agg(F.sum("target").alias("toxic"), F.count("*").alias("all")).toArrow())
-    bad = counted["toxic"].to_numpy()
-    words = dict(zip(counted["word"].to_pylist(), zip(bad.tolist(), (counted["all"].to_numpy() - bad).tolist())))
+    counted = word_uses(rows).toArrow()
+    words = dict(zip(counted["word"].to_pylist(), zip(counted["toxic"].to_pylist(), counted["clean"].to_pylist())))
     automaton = Automaton(choose_terms(words, toxic, clean) if toxic else [])
 
     vocabulary = list(words)

@@ -391,3 +391,17 @@ def test_long_near_copies_are_compared_in_several_parts(spark):
     rows = spark.createDataFrame([*enumerate(texts), (50, "quite another text with some words")], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in ngram_join.similar_groups(rows, part_rows=9).collect()}
     assert found == {**{i: 0 for i in range(12)}, 50: 50}
+
+
+def test_lexicon_has_no_size_limit_and_copies_do_not_fill_it(spark):
+    # Made-up words: 300 insults in ever new surroundings, and one passage in many copies.
+    insults = [f"q{chr(97 + i // 26)}{chr(97 + i % 26)}zz" for i in range(300)]
+    toxic = [" ".join(f"w{chr(97 + use)}{word} {word}" for word in insults) for use in range(5)]
+    rows = ([(text, 1) for text in toxic] + [("copied passage everywhere", 1)] * 20 + [("some clean words", 0)] * 400)
+    words = {r.word: (r.toxic, r.clean) for r in toxicity.word_uses(
+        spark.createDataFrame(rows, "text string, target int")).collect()}
+    assert words["passage"] == (1, 0) and words["clean"] == (0, 400) and words[insults[0]] == (5, 0)
+    terms = toxicity.choose_terms(words, 25, 400)
+    matched = toxicity.Automaton(terms)
+    codes, offsets = toxicity.lower_codes([*insults, "passage", "clean"])
+    assert (matched.match(codes, offsets[:-1], offsets[1:]) == 1).tolist() == [True] * 300 + [False] * 2
