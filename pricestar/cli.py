@@ -16,19 +16,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricestar.operators import (analytics, customers, dimensions, documents, fact, flatten, national,
+from pricestar.operators import (analytics, customers, dimensions, documents, estimates, fact, flatten, national,
                                  orders, prices, quality, revisions, series)
-from pricestar.plans import history, incremental, landed, reports, requested, restated, star, versions
-from pricestar.sources import extracts, requests
+from pricestar.plans import (history, incremental, landed, load_checks, recovery, reports, requested, restated,
+                             star, versions)
+from pricestar.sources import extracts, price_api, requests
 from pricestar.streaming import documents as stream_documents
 from pricestar.streaming import events as stream_events
+from pricestar.streaming import extracts as stream_extracts
 from pricestar.streaming import ledger
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 MODULES = (documents, flatten, prices, dimensions, fact, quality, series, analytics, orders,
            extracts, requests, star, incremental, national, revisions, landed, reports, requested,
-           history, versions, restated, customers, stream_documents, stream_events, ledger)
+           history, versions, restated, customers, estimates,
+           load_checks, recovery, price_api, stream_documents, stream_events, stream_extracts, ledger)
 
 
 def available() -> dict[str, Query]:

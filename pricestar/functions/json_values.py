@@ -50,6 +50,19 @@ def is_json_integer_or_null(v: Column) -> Column:
     return v.isNull() | F.is_variant_null(v) | is_json_integer(v)
 
 
+def written_int(v: Column) -> Column:
+    """The 32-bit integer a variant stands for however it is written, or null.
+
+    ``12040.0``, ``"12040"`` and ``"12040.0"`` all stand for 12040.
+    """
+    text = F.try_variant_get(v, "$", "string")
+    whole = F.when(text.rlike(r"^-?[0-9]+(\.0+)?\z"), F.substring_index(text, ".", 1).try_cast("int"))
+    number = F.try_variant_get(v, "$", "double")
+    # Numbers with an exponent are kept as doubles, whose text may have one too.
+    return F.when(F.schema_of_variant(v) == "DOUBLE",
+                  F.when(F.rint(number) == number, number.try_cast("int"))).otherwise(whole)
+
+
 def iso_date(text: Column) -> Column:
     """``yyyy-MM-dd`` text to DATE; null when null or not a valid day."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),

@@ -13,6 +13,8 @@ parse result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,14 +44,21 @@ RETAIL_LEVEL = 3
 # Rejection reasons, in the order they are tested.
 REASONS = ("fetch_error", "malformed_json", "no_data", "zone_mismatch", "bad_number")
 
-_META = ("doc_id", "level_id", "commodity_id", "period_date", "fetched_at", "http_status")
+META = ("doc_id", "level_id", "commodity_id", "period_date", "fetched_at", "http_status")
+
 
+def _all_pass(arr: Column, fields: tuple[str, ...], test: Callable[[Column], Column]) -> Column:
+    """True when every listed field of every element passes ``test``."""
+    return F.coalesce(F.forall(arr, lambda e: _and(*(test(e[f]) for f in fields))), F.lit(True))
 
-def _all_integers(arr: Column, fields: tuple[str, ...]) -> Column:
-    """True when every listed field of every element is a JSON integer or null."""
-    return F.coalesce(
-        F.forall(arr, lambda e: _and(*(is_json_integer_or_null(e[f]) for f in fields))),
-        F.lit(True),
+
+def ids_and_prices_pass(p: Column, test: Callable[[Column], Column]) -> Column:
+    """True when every id and price of the parsed document ``p`` passes ``test``."""
+    return (
+        _all_pass(p["request_data"]["setting_harga"], ("id", "komoditas_id"), test)
+        & _all_pass(p["data"], ("province_id", "commodity_id", "rata_rata_geometrik"), test)
+        & _all_pass(p["detail"]["zona"], ("rata_rata",), test)
+        & test(p["detail"]["hargaratarata"])
     )
 
 
@@ -60,7 +69,8 @@ def _and(*cols: Column) -> Column:
     return out
 
 
-def _reason(p: Column, body: Column, http_status: Column) -> Column:
+def rejection_reason(p: Column, body: Column, http_status: Column) -> Column:
+    """The first of ``REASONS`` that applies to the parsed document ``p``, null when accepted."""
     settings = p["request_data"]["setting_harga"]
     zones = p["detail"]["zona"]
     data = p["data"]
@@ -70,12 +80,7 @@ def _reason(p: Column, body: Column, http_status: Column) -> Column:
         | (p["_corrupt_record"].isNotNull() & F.try_parse_json(body).isNull())
         | ~is_single_json_value(body)
     )
-    bad_number = ~(
-        _all_integers(settings, ("id", "komoditas_id"))
-        & _all_integers(data, ("province_id", "commodity_id", "rata_rata_geometrik"))
-        & _all_integers(zones, ("rata_rata",))
-        & is_json_integer_or_null(p["detail"]["hargaratarata"])
-    )
+    bad_number = ~ids_and_prices_pass(p, is_json_integer_or_null)
     return (
         F.when((http_status != 200) | http_status.isNull() | body.isNull(), F.lit("fetch_error"))
         .when(not_object, F.lit("malformed_json"))
@@ -90,20 +95,20 @@ def _reason(p: Column, body: Column, http_status: Column) -> Column:
     )
 
 
-def _typed_document(p: Column) -> Column:
-    """Document struct with the source's field names mapped to ours and ints typed."""
+def typed_document(p: Column, number: Callable[[Column], Column] = json_int) -> Column:
+    """Document struct with the source's field names mapped to ours; ``number`` types ids and prices."""
     settings = F.transform(
         p["request_data"]["setting_harga"],
         lambda s: F.struct(
-            json_int(s["id"]).alias("source_id"),
-            json_int(s["komoditas_id"]).alias("commodity_id"),
+            number(s["id"]).alias("source_id"),
+            number(s["komoditas_id"]).alias("commodity_id"),
             s["harga_provinsi"].alias("ceiling_text"),
         ),
     )
     zones = F.transform(
         p["detail"]["zona"],
         lambda z: F.struct(
-            json_int(z["rata_rata"]).alias("avg_price"),
+            number(z["rata_rata"]).alias("avg_price"),
             z["hpp_hap_percentage"].alias("disparity_pct"),
             z["hpp_hap_color_gap"].alias("color"),
         ),
@@ -112,9 +117,9 @@ def _typed_document(p: Column) -> Column:
         p["data"],
         lambda d: F.struct(
             d["date"].alias("date_text"),
-            json_int(d["province_id"]).alias("area_id"),
-            json_int(d["commodity_id"]).alias("commodity_id"),
-            json_int(d["rata_rata_geometrik"]).alias("avg_price"),
+            number(d["province_id"]).alias("area_id"),
+            number(d["commodity_id"]).alias("commodity_id"),
+            number(d["rata_rata_geometrik"]).alias("avg_price"),
             d["hpp_hap"].alias("ceiling_text"),
             d["hpp_hap_percentage"].alias("disparity_pct"),
             d["map_color"].alias("color"),
@@ -126,7 +131,7 @@ def _typed_document(p: Column) -> Column:
         zones.alias("zones"),
         provinces.alias("provinces"),
         F.struct(
-            json_int(detail["hargaratarata"]).alias("avg_price"),
+            number(detail["hargaratarata"]).alias("avg_price"),
             detail["hpp_hap"].alias("ceiling_text"),
             detail["hpp_hap_percentage"].alias("disparity_pct"),
             detail["map_color"].alias("color"),
@@ -139,6 +144,15 @@ def _typed_document(p: Column) -> Column:
     )
 
 
+def parsed_bodies(raw: DataFrame) -> DataFrame:
+    """Fetch metadata, ``body`` and the body parsed by ``DOCUMENT_SCHEMA`` as ``_p``."""
+    return raw.select(
+        *META, "body",
+        F.when(F.col("body").isNotNull(),
+               F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)).alias("_p"),
+    )
+
+
 def parse_documents(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     """Every fetch with its verdict and, when parseable, its typed document.
 
@@ -146,21 +160,16 @@ def parse_documents(raw: DataFrame, keep_body: bool = False) -> DataFrame:
     ``doc`` (the typed struct; meaningful only for accepted fetches).
     """
     extra = ["body"] if keep_body else []
-    parsed = raw.select(
-        *_META, "body",
-        F.when(F.col("body").isNotNull(),
-               F.from_json("body", DOCUMENT_SCHEMA, STRICT_JSON)).alias("_p"),
-    )
-    return parsed.select(
-        *_META, *extra,
-        _reason(F.col("_p"), F.col("body"), F.col("http_status")).alias("reason"),
-        _typed_document(F.col("_p")).alias("doc"),
+    return parsed_bodies(raw).select(
+        *META, *extra,
+        rejection_reason(F.col("_p"), F.col("body"), F.col("http_status")).alias("reason"),
+        typed_document(F.col("_p")).alias("doc"),
     ).withColumn("accepted", F.col("reason").isNull())
 
 
 def judge_documents(raw: DataFrame) -> DataFrame:
     """``doc_id, accepted, reason`` for every fetch, plus its request key."""
-    return parse_documents(raw).select(*_META, "accepted", "reason")
+    return parse_documents(raw).select(*META, "accepted", "reason")
 
 
 def accepted_documents(raw: DataFrame) -> DataFrame:
@@ -170,7 +179,7 @@ def accepted_documents(raw: DataFrame) -> DataFrame:
     """
     parsed = parse_documents(raw)
     return parsed.select(
-        *_META,
+        *META,
         F.explode(F.when(F.col("accepted"), F.array(F.col("doc")))).alias("doc"),
     )
 
@@ -215,7 +224,7 @@ def current_documents(raw: DataFrame, level_id: int | None = None,
         F.col("accepted").desc(), F.col("fetched_at").desc(), F.col("doc_id").desc())
     ranked = parsed.withColumn("_rn", F.row_number().over(first))
     current = ranked.where((F.col("_rn") == 1) & F.col("accepted"))
-    return current.select(*_META, *(["body"] if keep_body else []), "doc",
+    return current.select(*META, *(["body"] if keep_body else []), "doc",
                           request_day(F.col("period_date")).alias("obs_day"))
 
 

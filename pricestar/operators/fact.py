@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pricestar.functions.labels import status_id
 from pricestar.operators.dimensions import build_dim_date
 from pricestar.operators.prices import retail_clean_frame
+from pricestar.sources.storage import materialize
 from pricestar.sources.tables import read_table
 
 FACT_COLUMNS = ("area_level", "area_id", "commodity_id", "avg_price", "ceiling_price",
@@ -29,8 +30,11 @@ def attach_keys(clean_rows: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def fact_with_dates(raw_docs: DataFrame, extra: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
-    """Fact rows (plus ``obs_date``, ``obs_day``, ``doc_id`` and ``extra``) and dim_date."""
-    clean_rows = retail_clean_frame(raw_docs, extra)
+    """Fact rows (plus ``obs_date``, ``obs_day``, ``doc_id`` and ``extra``) and dim_date.
+
+    The clean rows are stored once for both, so each body is parsed once.
+    """
+    clean_rows = materialize(retail_clean_frame(raw_docs, extra))
     dates = build_dim_date(clean_rows)
     return attach_keys(clean_rows, dates), dates
 

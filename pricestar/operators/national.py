@@ -1,4 +1,4 @@
-"""National retail prices over time: a chained index per sector and a weekly forecast.
+"""National retail prices over time: a chained index per sector, a weekly forecast, and comovement.
 
 Both start from one price per commodity and request day, so their windows hold one
 row per calendar day, whatever the number of fetches.
@@ -15,6 +15,8 @@ from pricestar.operators.series import commodity_sectors
 from pricestar.sources.tables import read_table
 
 FORECAST_DAYS = 7
+#: Months in which both commodities of a pair must have a change.
+COMMON_MONTHS = 12
 
 
 def national_prices(raw_docs: DataFrame) -> DataFrame:
@@ -79,3 +81,40 @@ def week_ahead(prices: DataFrame) -> DataFrame:
 def national_price_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """National retail price of every commodity one week after each observed day."""
     return week_ahead(national_prices(read_table(spark, input_dir, "price_documents")))
+
+
+def monthly_changes(prices: DataFrame) -> DataFrame:
+    """``commodity_id, month, change``: relative change of the price held at the month's end.
+
+    A price holds until the next observation; months that end after the last one have none.
+    """
+    by_day = Window.partitionBy("commodity_id").orderBy("obs_day")
+    until = F.coalesce(F.date_sub(F.lead("obs_day").over(by_day), 1), F.col("obs_day"))
+    held = prices.select("commodity_id", "obs_day", "price", until.alias("until"))
+    first_days = F.sequence(F.trunc("obs_day", "MM"), F.trunc("until", "MM"), F.expr("INTERVAL 1 MONTH"))
+    ends = held.select("commodity_id", "price", F.explode(F.filter(
+        F.transform(first_days, F.last_day), lambda d: d.between(F.col("obs_day"), F.col("until")))).alias("month"))
+    before = F.lag("price").over(Window.partitionBy("commodity_id").orderBy("month"))
+    return ends.select("commodity_id", "month", (F.col("price") / before - 1).alias("change")).where("change IS NOT NULL")
+
+
+def comovement(changes: DataFrame, common_months: int = COMMON_MONTHS) -> DataFrame:
+    """Correlation of the monthly changes of every two commodities with enough common months.
+
+    Each month holds at most one row per commodity, so the join is bounded by the catalog
+    and the calendar, whatever the number of documents.
+    """
+    a = changes.select(F.col("commodity_id").alias("commodity_a"), "month", F.col("change").alias("a"))
+    b = changes.select(F.col("commodity_id").alias("commodity_b"), "month", F.col("change").alias("b"))
+    pairs = a.join(b, "month").where("commodity_a < commodity_b").groupBy("commodity_a", "commodity_b").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b")).alias("_r"),
+        ((F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))).alias("_varies"))
+    bounded = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_r")))  # rounding may pass the limits
+    return pairs.where(F.col("months") >= common_months).select(
+        "commodity_a", "commodity_b", "months", F.when(F.col("_varies"), bounded).alias("correlation"))
+
+
+def commodity_comovement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How closely the national retail prices of every two commodities move together."""
+    return comovement(monthly_changes(national_prices(read_table(spark, input_dir, "price_documents"))))

@@ -9,10 +9,14 @@ so each guarantee of the warehouse schema becomes a report:
   one aggregation pass per table;
 * ``disparity_recompute_check`` and ``status_rule_check``: fact rows whose stated
   gap or status disagrees with price, ceiling and the published status rule.
+
+Each check parses the documents once into a table of its own, stores its report in the
+input's ``checks`` namespace, where the next run replaces it, and removes that table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +27,10 @@ from pricestar.operators.dimensions import (area_catalog_frame, build_dim_date,
                                             dim_commodity_frame, max_zone_count, rollup_areas,
                                             status_from_legends)
 from pricestar.operators.documents import retail_documents
-from pricestar.operators.fact import FACT_COLUMNS, NATURAL_KEY, attach_keys, fact_with_dates
+from pricestar.operators.fact import FACT_COLUMNS, NATURAL_KEY, attach_keys
 from pricestar.operators.flatten import legend_rows, price_rows
-from pricestar.operators.prices import clean
-from pricestar.sources.storage import materialize
+from pricestar.operators.prices import clean, retail_clean_frame
+from pricestar.sources.storage import ParquetWarehouse, Scratch, input_namespace, materialize
 from pricestar.sources.tables import read_table
 
 # Declared widths of the bounded text columns of the warehouse.
@@ -83,6 +87,30 @@ def read_star(spark: SparkSession, input_dir: str) -> Star:
                       read_table(spark, input_dir, "catalog_documents"))
 
 
+def stored_report(spark: SparkSession, input_dir: str, table: str, report: DataFrame) -> DataFrame:
+    """``report`` as the stored table of one check, replacing that of the last run."""
+    warehouse = ParquetWarehouse(spark, input_namespace("checks", input_dir))
+    warehouse.write(report, table)
+    return warehouse.read(table)
+
+
+def star_check(spark: SparkSession, input_dir: str, table: str,
+               report: Callable[[Star], DataFrame]) -> DataFrame:
+    """Stored report on the five tables built from the raw tables of ``input_dir``."""
+    with Scratch(spark) as scratch:
+        docs = scratch.keep(retail_documents(read_table(spark, input_dir, "price_documents")))
+        star = star_from_documents(spark, docs, read_table(spark, input_dir, "catalog_documents"))
+        return stored_report(spark, input_dir, table, report(star))
+
+
+def fact_check(spark: SparkSession, input_dir: str, table: str,
+               report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Stored report on the fact rows built from the documents of ``input_dir``."""
+    with Scratch(spark) as scratch:
+        rows = scratch.keep(retail_clean_frame(read_table(spark, input_dir, "price_documents")))
+        return stored_report(spark, input_dir, table, report(attach_keys(rows, build_dim_date(rows))))
+
+
 PRIMARY_KEYS = (("dim_date", ("date_id",)), ("dim_commodity", ("commodity_id",)),
                 ("dim_area", ("area_id",)), ("dim_status", ("status_id",)),
                 ("fact_daily_price", NATURAL_KEY))
@@ -164,17 +192,18 @@ def column_bounds_report(spark: SparkSession, star: Star) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Null or repeated keys in the four dimensions and the fact's natural key."""
-    return primary_key_report(read_star(spark, input_dir))
+    return star_check(spark, input_dir, "primary_keys", primary_key_report)
 
 
 def check_foreign_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fact keys that point to no dimension row."""
-    return foreign_key_report(read_star(spark, input_dir))
+    return star_check(spark, input_dir, "foreign_keys", foreign_key_report)
 
 
 def check_column_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
     """Text longer than the declared widths, for every bounded column."""
-    return column_bounds_report(spark, read_star(spark, input_dir))
+    return star_check(spark, input_dir, "column_bounds",
+                      lambda star: column_bounds_report(spark, star))
 
 
 def disparity_mismatches(fact: DataFrame) -> DataFrame:
@@ -191,8 +220,7 @@ def disparity_mismatches(fact: DataFrame) -> DataFrame:
 
 def disparity_recompute_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fact rows whose stated percent gap disagrees with price and ceiling."""
-    fact, _ = fact_with_dates(read_table(spark, input_dir, "price_documents"))
-    return disparity_mismatches(fact)
+    return fact_check(spark, input_dir, "disparities", disparity_mismatches)
 
 
 def status_rule_mismatches(fact: DataFrame) -> DataFrame:
@@ -206,5 +234,4 @@ def status_rule_mismatches(fact: DataFrame) -> DataFrame:
 
 def status_rule_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fact rows whose alert status disagrees with the status rule."""
-    fact, _ = fact_with_dates(read_table(spark, input_dir, "price_documents"))
-    return status_rule_mismatches(fact)
+    return fact_check(spark, input_dir, "status_rule", status_rule_mismatches)

@@ -96,12 +96,15 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage (before a table that was read is replaced, or before a
     result is used several times) and computes the input only once, where
     ``DataFrame.checkpoint`` would compute it twice.  The folder is new for
-    every call, under ``<spark.checkpoint.dir>/tables``, and stays because the
-    returned DataFrame reads it; jobs use :class:`Scratch` for their own steps.
+    every call, under ``<spark.checkpoint.dir>/tables``.  The returned DataFrame reads
+    it, so it stays until the application ends and is removed then; jobs use
+    :class:`Scratch` for their own steps.
     """
     spark = df.sparkSession
     path = _new_table_path(spark)
     df.write.parquet(path)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hpath)
     return spark.read.parquet(path)
 
 

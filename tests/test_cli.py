@@ -11,7 +11,8 @@ from pricestar.cli import available, main
 def test_every_query_is_available():
     names = set(available())
     assert {"document_star_load", "fact_daily_price", "event_consume", "csv_scan",
-            "order_window_totals_stream"} <= names
+            "order_window_totals_stream", "extract_stream_load", "price_api_table",
+            "load_check_history", "rejected_document_recovery", "province_price_estimates"} <= names
     assert not any(n.startswith("read_") for n in names)
 
 
