@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from pricestar.llm.arrow_text import blocks, shingles, word_hashes
 from pricestar.llm.components import connected_components
-from pricestar.llm.tables import read, saved
+from pricestar.llm.tables import look_up, read, saved
 
 #: Words in an n-gram and percent of common n-grams that link two documents.
 SIZE, PERCENT = 5, 80
@@ -185,24 +185,25 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     ``component_id`` is the smallest ``doc_id`` that links reach, the row's own included.
     """
     rows = saved(describe(documents, size, percent))
-    nodes = (rows.where("node is not null").groupBy("node")
-             .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"),
-                  F.greatest(F.lit(1.0), F.max("ngrams") / PART_NGRAMS).alias("weight")))
+    uses = F.count(F.lit(1)).alias("uses")
+    nodes = saved(rows.where("node is not null").groupBy("node")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("keys").alias("keys"), uses,
+                       F.greatest(F.lit(1.0), F.max("ngrams") / PART_NGRAMS).alias("weight")))
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("other"))
+    shared = (keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("other"), uses)
               .where("b != other").drop("other"))
     # A set may meet another partner under each key; joining them all to the least one keeps the
     # groups and leaves about one edge for each set.
-    partners = keyed.join(shared, "key").groupBy("node").agg(F.collect_set("b").alias("partners"))
+    partners = look_up(keyed, shared, "key").groupBy("node").agg(F.collect_set("b").alias("partners"))
     block = connected_components(partners.select(
         F.explode(F.array_append("partners", F.col("node"))).alias("a"),
         F.array_min("partners").alias("b")).distinct())
 
     # Each block in parts of bounded size; nearly all blocks are one part.
     members = saved(nodes.select("node", "doc_id", "weight").join(block, "node"))
-    parts = members.groupBy("root").agg(F.ceil(F.sum("weight") / part_rows).alias("parts"))
+    parts = members.groupBy("root").agg(F.ceil(F.sum("weight") / part_rows).alias("parts"), uses)
     placed = saved(
-        members.join(parts, "root")
+        look_up(members, parts, "root")
         .withColumn("part", F.pmod(F.xxhash64("node"), "parts")))
     texts = documents.select(F.col("doc_id").alias("_doc"), "text")
 
@@ -215,11 +216,14 @@ def similar_groups(documents: DataFrame, size: int = SIZE, percent: int = PERCEN
     if placed.where("parts > 1").limit(1).count():
         links = _between_parts(placed, links, compare, part_rows)
     joined = connected_components(links)
-    grouped = rows.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = grouped.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return (grouped.join(least, "root", "left")
-            .select("doc_id", F.col("ngrams").alias("n_shingles"),
-                    F.coalesce("component_id", "doc_id").alias("component_id")))
+    grouped = saved(nodes.select("node", "doc_id", F.col("uses").alias("copies")).join(joined, "node", "left")
+                    .withColumn("root", F.coalesce("root", "node")))
+    least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"), uses)
+    components = look_up(grouped, least, "root").select("node", "component_id", F.col("copies").alias("uses"))
+    counted = rows.select("doc_id", F.col("ngrams").alias("n_shingles"), "node")
+    alone = counted.where("node is null").withColumn("component_id", F.col("doc_id"))
+    return (look_up(counted.where("node is not null"), components, "node").unionByName(alone)
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def _between_parts(placed: DataFrame, links: DataFrame, compare, part_rows: int) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from pricestar.session import checkpoint_root
 
+#: A key with more rows than ``HOT_ROWS`` and than one in ``HOT_KEYS`` of all rows is hot, so there
+#: are never more than ``HOT_KEYS`` hot keys.
+HOT_ROWS, HOT_KEYS = 1_000, 1_000_000
+
 
 def read(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """Table ``name`` of ``input_dir``, one Parquet file or folder."""
@@ -23,6 +27,22 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` is in ``table``, with the table's other columns.
+
+    ``table`` has one row per key, of fixed-size columns, and counts the key's rows in ``uses``.
+    Hot keys are broadcast, so their rows stay where they are instead of meeting in one task.
+    """
+    table = saved(table)
+    total, most = table.agg(F.sum("uses"), F.max("uses")).first()
+    limit = max(HOT_ROWS, (total or 0) // HOT_KEYS)
+    if (most or 0) <= limit:
+        return rows.join(table.drop("uses"), key)
+    hot = F.broadcast(table.where(F.col("uses") > limit).drop("uses"))
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(hot, key).unionByName(others.join(table.drop("uses"), key))
+
+
 def crc_bucket(column: Column | str, buckets: int) -> Column:
     """CRC-32 of the value as text, modulo ``buckets``: a split that never changes."""
     column = F.col(column) if isinstance(column, str) else column

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricestar.llm import (boosted_trees, decontamination, fingerprints, html_extraction, language_id,
-                           line_dedup, ngram_join, quality, quotations, sentencepiece_codec, toxicity)
+                           line_dedup, ngram_join, quality, quotations, sentencepiece_codec, tables,
+                           toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, score string, kept_text string"
 WORDS = [a + b for a in ("ka", "lo", "mi", "ter", "sun") for b in ("", "ba", "den", "rig")]
@@ -141,6 +142,18 @@ def test_one_of_many_copies_stays_whole(spark):
         (0, "One line.\nAnother line."), (30, "Something else."), (31, "")]
 
 
+def test_hot_groups_join_like_others(spark, monkeypatch):
+    draw = random.Random(3)
+    body = draw.choices(WORDS, k=80)
+    near = [" ".join(body[:i] + ["odd"] + body[i + 1:]) for i in range(12)]
+    texts = [" ".join(body)] * 9 + near + [None, "", " "] + [" ".join(draw.choices(WORDS, k=40)) for _ in range(5)] * 2
+    documents = _documents(spark, texts)
+    usual = sorted(map(tuple, ngram_join.similar_groups(documents).collect()))
+    monkeypatch.setattr(tables, "HOT_ROWS", 2)
+    assert sorted(map(tuple, ngram_join.similar_groups(documents, part_rows=6).collect())) == usual
+    assert {component for doc_id, _, component in usual if doc_id < 21} == {0}
+
+
 def test_similar_groups_match_all_pairs(spark):
     draw = random.Random(9)
     texts = []
