@@ -19,6 +19,7 @@ REQUEST_COLUMNS = ("request_id BIGINT, level_id INT, commodity_id INT, start_dat
 #: Each job and the rows it returns for the tables below.
 JOBS = {
     "api_backfill": 2,
+    "catalog_history": 4,
 }
 
 
