@@ -20,6 +20,7 @@ REQUEST_COLUMNS = ("request_id BIGINT, level_id INT, commodity_id INT, start_dat
 JOBS = {
     "api_backfill": 2,
     "catalog_history": 4,
+    "check_foreign_key": 0,
 }
 
 
