@@ -21,6 +21,7 @@ JOBS = {
     "api_backfill": 2,
     "catalog_history": 4,
     "check_foreign_key": 0,
+    "dim_area_upsert": 3,
 }
 
 
