@@ -22,6 +22,7 @@ JOBS = {
     "catalog_history": 4,
     "check_foreign_key": 0,
     "dim_area_upsert": 3,
+    "check_column_bounds": 7,
 }
 
 
