@@ -23,6 +23,7 @@ JOBS = {
     "check_foreign_key": 0,
     "dim_area_upsert": 3,
     "check_column_bounds": 7,
+    "disparity_recompute_check": 0,
 }
 
 
