@@ -24,6 +24,7 @@ JOBS = {
     "dim_area_upsert": 3,
     "check_column_bounds": 7,
     "disparity_recompute_check": 0,
+    "document_landing": 7,
 }
 
 
