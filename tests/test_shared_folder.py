@@ -25,6 +25,7 @@ JOBS = {
     "check_column_bounds": 7,
     "disparity_recompute_check": 0,
     "document_landing": 7,
+    "check_primary_key": 0,
 }
 
 
