@@ -26,6 +26,7 @@ JOBS = {
     "disparity_recompute_check": 0,
     "document_landing": 7,
     "check_primary_key": 0,
+    "document_star_load": 7,
 }
 
 
