@@ -27,6 +27,7 @@ JOBS = {
     "document_landing": 7,
     "check_primary_key": 0,
     "document_star_load": 7,
+    "document_stream_load": 7,
 }
 
 
