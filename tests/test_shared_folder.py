@@ -28,6 +28,7 @@ JOBS = {
     "check_primary_key": 0,
     "document_star_load": 7,
     "document_stream_load": 7,
+    "event_consume": 3,
 }
 
 
