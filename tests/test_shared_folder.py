@@ -29,6 +29,7 @@ JOBS = {
     "document_star_load": 7,
     "document_stream_load": 7,
     "event_consume": 3,
+    "document_validation": 2,
 }
 
 
