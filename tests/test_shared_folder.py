@@ -30,6 +30,7 @@ JOBS = {
     "document_stream_load": 7,
     "event_consume": 3,
     "document_validation": 2,
+    "event_publish": 3,
 }
 
 
