@@ -31,6 +31,7 @@ JOBS = {
     "event_consume": 3,
     "document_validation": 2,
     "event_publish": 3,
+    "extract_star_load": 1,
 }
 
 
