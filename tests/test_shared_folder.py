@@ -32,6 +32,7 @@ JOBS = {
     "document_validation": 2,
     "event_publish": 3,
     "extract_star_load": 1,
+    "extract_stream_load": 1,
 }
 
 
