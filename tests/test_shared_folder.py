@@ -33,6 +33,7 @@ JOBS = {
     "event_publish": 3,
     "extract_star_load": 1,
     "extract_stream_load": 1,
+    "historical_price_report": 7,
 }
 
 
