@@ -34,6 +34,7 @@ JOBS = {
     "extract_star_load": 1,
     "extract_stream_load": 1,
     "historical_price_report": 7,
+    "landed_star_load": 7,
 }
 
 
