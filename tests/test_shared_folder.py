@@ -35,6 +35,7 @@ JOBS = {
     "extract_stream_load": 1,
     "historical_price_report": 7,
     "landed_star_load": 7,
+    "incremental_star_load": 8,
 }
 
 
