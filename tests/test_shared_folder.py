@@ -74,3 +74,8 @@ def shared(spark, tmp_path, monkeypatch):
 def test_tables_are_stored_in_the_shared_folder(spark, raw, shared, job):
     assert available()[job](spark, raw).count() == JOBS[job]
     assert list((shared / "warehouse").glob("*.db/**/*.parquet"))
+
+
+def test_late_orders_are_kept_when_the_stream_resumes(spark, raw, shared):
+    first, again = (available()["late_order_quarantine"](spark, raw).collect() for _ in range(2))
+    assert len(first) == 1 and again == first
