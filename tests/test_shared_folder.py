@@ -36,6 +36,7 @@ JOBS = {
     "historical_price_report": 7,
     "landed_star_load": 7,
     "incremental_star_load": 8,
+    "late_order_quarantine": 1,
 }
 
 
