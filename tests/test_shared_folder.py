@@ -37,6 +37,7 @@ JOBS = {
     "landed_star_load": 7,
     "incremental_star_load": 8,
     "late_order_quarantine": 1,
+    "order_topic_load": 1,
 }
 
 
