@@ -38,6 +38,7 @@ JOBS = {
     "incremental_star_load": 8,
     "late_order_quarantine": 1,
     "order_topic_load": 1,
+    "load_check_history": 1,
 }
 
 
