@@ -39,6 +39,7 @@ JOBS = {
     "late_order_quarantine": 1,
     "order_topic_load": 1,
     "load_check_history": 1,
+    "order_window_totals_stream": 1,
 }
 
 
