@@ -40,6 +40,7 @@ JOBS = {
     "order_topic_load": 1,
     "load_check_history": 1,
     "order_window_totals_stream": 1,
+    "replay_star_loads": 7,
 }
 
 
