@@ -224,7 +224,7 @@ def test_edit_distance_equals_the_full_matrix():
 def test_word_table_equals_the_library():
     model = sentencepiece_codec.read_model()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    table, draw = sentencepiece_codec.WordTable(model, max_words=50), random.Random(2)
+    table, draw = sentencepiece_codec.WordTable(model, max_bytes=50 * sentencepiece_codec.ENTRY_BYTES), random.Random(2)
     texts = ["".join(draw.choices(["a", " ", "  ", "the", "▁", "\n", "é", "日", "<s>"], k=draw.randrange(12)))
              for _ in range(2_000)]
     for start in range(0, len(texts), 50):

@@ -60,9 +60,12 @@ def test_date_key_lookup_does_not_shuffle_the_fact(spark, folder):
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
 
 
-def test_retail_level_filter_reaches_the_scan(spark, folder):
-    plan = fact.fact_daily_price(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(level_id), EqualTo(level_id,3)]" in plan
+def test_retail_level_filter_reaches_the_scan(spark, folder, monkeypatch):
+    plans, store = [], fact.materialize  # the fact stores its clean rows, and their plan holds the scan
+    monkeypatch.setattr(fact, "materialize", lambda rows: plans.append(_plan(rows)) or store(rows))
+    fact.fact_daily_price(spark, folder)
+    assert len(plans) == 1
+    assert "PushedFilters: [IsNotNull(level_id), EqualTo(level_id,3)]" in plans[0]
 
 
 def test_backfill_is_the_only_python_step(spark, folder):
