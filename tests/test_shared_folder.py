@@ -81,6 +81,24 @@ def test_tables_are_stored_in_the_shared_folder(spark, raw, shared, job):
     assert list((shared / "warehouse").glob("*.db/**/*.parquet"))
 
 
+#: Jobs that also run after the application has left the folder it was started in.
+MOVED = (
+    "catalog_history",
+)
+
+
+@pytest.mark.parametrize("job", MOVED)
+def test_tables_are_stored_there_from_another_folder(spark, raw, shared, monkeypatch, job):
+    monkeypatch.chdir(raw)
+    assert available()[job](spark, raw).count() == JOBS[job]
+    assert list((shared / "warehouse").glob("*.db/**/*.parquet"))
+
+
+def test_local_sessions_use_the_checkpoint_folder_too(spark, shared, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "local[4]")
+    assert session.warehouse_root(spark) == str(shared / "warehouse")
+
+
 def test_late_orders_are_kept_when_the_stream_resumes(spark, raw, shared):
     first, again = (available()["late_order_quarantine"](spark, raw).collect() for _ in range(2))
     assert len(first) == 1 and again == first
