@@ -84,6 +84,7 @@ def test_tables_are_stored_in_the_shared_folder(spark, raw, shared, job):
 #: Jobs that also run after the application has left the folder it was started in.
 MOVED = (
     "catalog_history",
+    "check_foreign_key",
 )
 
 
