@@ -85,6 +85,7 @@ def test_tables_are_stored_in_the_shared_folder(spark, raw, shared, job):
 MOVED = (
     "catalog_history",
     "check_foreign_key",
+    "dim_area_upsert",
 )
 
 
