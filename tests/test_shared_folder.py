@@ -86,6 +86,7 @@ MOVED = (
     "catalog_history",
     "check_foreign_key",
     "dim_area_upsert",
+    "check_column_bounds",
 )
 
 
