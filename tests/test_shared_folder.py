@@ -87,6 +87,7 @@ MOVED = (
     "check_foreign_key",
     "dim_area_upsert",
     "check_column_bounds",
+    "disparity_recompute_check",
 )
 
 
