@@ -88,6 +88,7 @@ MOVED = (
     "dim_area_upsert",
     "check_column_bounds",
     "disparity_recompute_check",
+    "document_landing",
 )
 
 
