@@ -89,6 +89,7 @@ MOVED = (
     "check_column_bounds",
     "disparity_recompute_check",
     "document_landing",
+    "check_primary_key",
 )
 
 
