@@ -90,6 +90,7 @@ MOVED = (
     "disparity_recompute_check",
     "document_landing",
     "check_primary_key",
+    "document_star_load",
 )
 
 
