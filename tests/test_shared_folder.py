@@ -91,6 +91,7 @@ MOVED = (
     "document_landing",
     "check_primary_key",
     "document_star_load",
+    "document_stream_load",
 )
 
 
