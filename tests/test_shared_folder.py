@@ -92,6 +92,7 @@ MOVED = (
     "check_primary_key",
     "document_star_load",
     "document_stream_load",
+    "event_consume",
 )
 
 
