@@ -93,6 +93,7 @@ MOVED = (
     "document_star_load",
     "document_stream_load",
     "event_consume",
+    "document_validation",
 )
 
 
