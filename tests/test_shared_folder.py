@@ -94,6 +94,7 @@ MOVED = (
     "document_stream_load",
     "event_consume",
     "document_validation",
+    "event_publish",
 )
 
 
