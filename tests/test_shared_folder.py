@@ -95,6 +95,7 @@ MOVED = (
     "event_consume",
     "document_validation",
     "event_publish",
+    "extract_star_load",
 )
 
 
