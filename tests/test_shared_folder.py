@@ -96,6 +96,7 @@ MOVED = (
     "document_validation",
     "event_publish",
     "extract_star_load",
+    "extract_stream_load",
 )
 
 
