@@ -97,6 +97,7 @@ MOVED = (
     "event_publish",
     "extract_star_load",
     "extract_stream_load",
+    "historical_price_report",
 )
 
 
