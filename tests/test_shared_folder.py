@@ -98,6 +98,7 @@ MOVED = (
     "extract_star_load",
     "extract_stream_load",
     "historical_price_report",
+    "landed_star_load",
 )
 
 
