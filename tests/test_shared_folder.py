@@ -99,6 +99,7 @@ MOVED = (
     "extract_stream_load",
     "historical_price_report",
     "landed_star_load",
+    "incremental_star_load",
 )
 
 
