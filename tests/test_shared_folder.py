@@ -118,3 +118,12 @@ def test_local_sessions_use_the_checkpoint_folder_too(spark, shared, monkeypatch
 def test_late_orders_are_kept_when_the_stream_resumes(spark, raw, shared):
     first, again = (available()["late_order_quarantine"](spark, raw).collect() for _ in range(2))
     assert len(first) == 1 and again == first
+
+
+def test_late_orders_are_kept_when_the_stream_resumes_from_another_folder(spark, raw, shared, monkeypatch):
+    late_orders = available()["late_order_quarantine"]
+    first = late_orders(spark, raw).collect()
+    monkeypatch.chdir(raw)
+    again = late_orders(spark, raw)
+    assert len(first) == 1 and again.collect() == first
+    assert all(str(shared) in file for file in again.inputFiles())
