@@ -100,6 +100,7 @@ MOVED = (
     "historical_price_report",
     "landed_star_load",
     "incremental_star_load",
+    "late_order_quarantine",
 )
 
 
