@@ -101,6 +101,7 @@ MOVED = (
     "landed_star_load",
     "incremental_star_load",
     "late_order_quarantine",
+    "order_topic_load",
 )
 
 
