@@ -102,6 +102,7 @@ MOVED = (
     "incremental_star_load",
     "late_order_quarantine",
     "order_topic_load",
+    "load_check_history",
 )
 
 
