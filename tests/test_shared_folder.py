@@ -103,6 +103,7 @@ MOVED = (
     "late_order_quarantine",
     "order_topic_load",
     "load_check_history",
+    "order_window_totals_stream",
 )
 
 
