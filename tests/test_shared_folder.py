@@ -104,6 +104,7 @@ MOVED = (
     "order_topic_load",
     "load_check_history",
     "order_window_totals_stream",
+    "replay_star_loads",
 )
 
 
